@@ -87,7 +87,10 @@ def classify_envelopes(envelopes: DataFrame, value_col: str = "value") -> DataFr
     lu_text = F.when(lu_is_string, F.try_variant_get(lu, "$", "string"))
     lu_missing = lu.isNull() | F.is_variant_null(lu) | (lu_is_string & (lu_text == ""))
     parsed = parsed.withColumn("_lu_missing", lu_missing).withColumn(
-        "header_ts", F.when(~lu_missing, http_date_to_timestamp(lu_text))
+        "header_ts",
+        F.when(
+            F.col("_syntax_ok") & F.col("_meta_obj") & ~lu_missing, http_date_to_timestamp(lu_text)
+        ),
     )
     parsed = parsed.withColumn("_data_map", json_object_map(F.col("_data")))
     bad_rate = F.exists(F.map_values("_data_map"), lambda x: ~is_numeric_variant(x))

@@ -31,7 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the cluster for checkpoints and job scratch.
 
     Reads ``SparkContext.getCheckpointDir()`` or the ``spark.checkpoint.dir``
-    setting.  Jobs that need scratch space (lineage cuts, staged tables,
+    setting; when neither is set, uses ``_checkpoints`` under the warehouse
+    folder (``spark.sql.warehouse.dir``).  Jobs that need scratch space (lineage cuts, staged tables,
     streaming checkpoints) place it under this folder so that it survives the
     loss of an executor.
     """
@@ -43,9 +44,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors"
-        )
+        # Fall back to the warehouse location, the folder the cluster names for tables.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
