@@ -33,7 +33,7 @@ DEDUPE_RATES_LATEST_SQL = """
 SELECT uuid, fetch_timestamp, currency_date, base_currency, foreign_currency, exchange_rate, ingest_date
 FROM (SELECT *, row_number() OVER (
         PARTITION BY base_currency, foreign_currency, currency_date
-        ORDER BY fetch_timestamp DESC, ingest_date DESC, exchange_rate DESC) AS rn
+        ORDER BY fetch_timestamp DESC, ingest_date DESC, exchange_rate DESC, uuid DESC) AS rn
       FROM fx_rates WHERE currency_date IS NOT NULL AND exchange_rate IS NOT NULL)
 WHERE rn = 1
 """
@@ -42,7 +42,7 @@ SNAPSHOT_AS_OF_SQL = """
 SELECT uuid, fetch_timestamp, currency_date, base_currency, foreign_currency, exchange_rate, ingest_date
 FROM (SELECT *, row_number() OVER (
         PARTITION BY base_currency, foreign_currency, currency_date
-        ORDER BY fetch_timestamp DESC, ingest_date DESC, exchange_rate DESC) AS rn
+        ORDER BY fetch_timestamp DESC, ingest_date DESC, exchange_rate DESC, uuid DESC) AS rn
       FROM fx_rates WHERE currency_date IS NOT NULL AND exchange_rate IS NOT NULL
         AND ingest_date <= DATE '2022-01-01')
 WHERE rn = 1
