@@ -42,6 +42,36 @@ def json_object_map(variant: Column) -> Column:
     return F.try_variant_get(variant, "$", "map<string,variant>")
 
 
+#: A field type other than a number inside a ``schema_of_variant`` description.
+NON_NUMERIC_FIELD_PATTERN = (
+    r":\s*(STRING|BOOLEAN|VOID|BINARY|DATE|TIMESTAMP|TIMESTAMP_NTZ|UUID|VARIANT|ARRAY<|OBJECT<)"
+)
+#: The same, allowing nested objects (whose own fields are still checked).
+NON_NUMERIC_LEAF_PATTERN = (
+    r":\s*(STRING|BOOLEAN|VOID|BINARY|DATE|TIMESTAMP|TIMESTAMP_NTZ|UUID|VARIANT|ARRAY<)"
+)
+#: A field whose type is not text.
+NON_TEXT_FIELD_PATTERN = r":\s*+(?!STRING[,>])"
+
+
+def only_numeric_values(variant: Column, nested: bool = False) -> Column:
+    """True when every field of a JSON object is a number.
+
+    With ``nested`` the object may hold objects, and every leaf must be a
+    number.  Reads the one-line type description of the object instead of
+    extracting each value, so the check is one pass over the object.
+    """
+    schema = F.schema_of_variant(variant)
+    pattern = NON_NUMERIC_LEAF_PATTERN if nested else NON_NUMERIC_FIELD_PATTERN
+    return F.coalesce(~schema.rlike(pattern), F.lit(False))
+
+
+def only_text_values(variant: Column) -> Column:
+    """True when a JSON object's fields are all strings."""
+    schema = F.schema_of_variant(variant)
+    return F.coalesce(schema.startswith("OBJECT<") & ~schema.rlike(NON_TEXT_FIELD_PATTERN), F.lit(False))
+
+
 def is_numeric_variant(variant: Column) -> Column:
     """True when a VARIANT holds a JSON number (not null, text or boolean)."""
     return F.coalesce(F.schema_of_variant(variant).rlike(NUMERIC_VARIANT_PATTERN), F.lit(False))

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from fxlake.functions.dates import http_date_to_timestamp
 from fxlake.functions.json import (
-    is_numeric_variant,
     is_single_json_document,
     json_object_map,
+    only_numeric_values,
     starts_as_object,
 )
 from fxlake.functions.rounding import round_half_even_exact
@@ -92,8 +92,10 @@ def classify_envelopes(envelopes: DataFrame, value_col: str = "value") -> DataFr
             F.col("_syntax_ok") & F.col("_meta_obj") & ~lu_missing, http_date_to_timestamp(lu_text)
         ),
     )
-    parsed = parsed.withColumn("_data_map", json_object_map(F.col("_data")))
-    bad_rate = F.exists(F.map_values("_data_map"), lambda x: ~is_numeric_variant(x))
+    # ``data`` as a typed map; the type check runs once on the whole object.
+    parsed = parsed.withColumn("_data_map", F.try_variant_get("_data", "$", "map<string,double>"))
+    data_is_object = F.coalesce(F.schema_of_variant("_data").startswith("OBJECT<"), F.lit(False))
+    bad_rate = data_is_object & ~only_numeric_values(F.col("_data"))
 
     meta_present = F.col("_meta").isNotNull()
     status = (
@@ -103,8 +105,8 @@ def classify_envelopes(envelopes: DataFrame, value_col: str = "value") -> DataFr
         .when(~meta_present | F.col("_lu_missing"), "undated")
         .when(F.col("header_ts").isNull(), "rejected")
         .when(F.col("_data").isNull(), "empty")
-        .when(F.col("_data_map").isNull(), "rejected")
         .when(bad_rate, "rejected")
+        .when(F.col("_data_map").isNull(), "rejected")
         .when(F.size("_data_map") == 0, "empty")
         .otherwise("loaded")
     )
@@ -115,16 +117,13 @@ def classify_envelopes(envelopes: DataFrame, value_col: str = "value") -> DataFr
         .when(~meta_present | F.col("_lu_missing"), None)
         .when(F.col("header_ts").isNull(), "last_updated_at is not an HTTP date in GMT or UTC")
         .when(F.col("_data").isNull(), None)
-        .when(F.col("_data_map").isNull(), "data is null or not an object")
         .when(bad_rate, "a rate is null or not a number")
+        .when(F.col("_data_map").isNull(), "data is null or not an object")
     )
     rates = F.transform(
         F.map_entries("_data_map"),
         lambda e: F.struct(
-            e["key"].alias("code"),
-            round_half_even_exact(F.variant_get(e["value"], "$", "double"), RATE_PLACES).alias(
-                "rate"
-            ),
+            e["key"].alias("code"), round_half_even_exact(e["value"], RATE_PLACES).alias("rate")
         ),
     )
     out = (
@@ -149,9 +148,10 @@ def envelope_rate_rows(
     """
     fetch_ts, ingest = clock_columns(run_date, clock)
     keep = keep or []
-    rows = classified.where(F.col("status") == "loaded").select(
-        *keep, "header_date", F.inline("rates")
-    )
+    # ``rates`` is null unless the envelope loaded, and inline of null gives no
+    # rows; filtering on ``status`` instead would evaluate the classification
+    # twice once the filter is pushed towards the scan.
+    rows = classified.select(*keep, "header_date", F.inline("rates"))
     date_text = F.date_format("header_date", "yyyy-MM-dd")
     return rows.select(
         F.concat(F.col("code"), F.lit("/"), date_text).alias("uuid"),

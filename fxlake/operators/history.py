@@ -10,6 +10,10 @@ A payload row is rejected as a whole when it is neither form, is not valid
 JSON, has a null or non-number rate, or a date key that is not ``yyyy-M-d``
 naming a real date.  Accepted rows give one rate row per date key and code;
 a date mapped to ``{}`` gives none.
+
+Rates are read through a typed ``MAP<STRING, MAP<STRING, DOUBLE>>`` and their
+JSON types are checked once per document from its type description, so no
+per-rate VARIANT values are materialised.
 """
 
 from __future__ import annotations
@@ -19,30 +23,42 @@ from pyspark.sql import functions as F
 
 from fxlake.functions.dates import parse_date_key
 from fxlake.functions.json import (
-    is_numeric_variant,
     is_single_json_document,
     json_object_map,
+    only_numeric_values,
+    only_text_values,
     starts_as_object,
 )
 from fxlake.functions.rounding import round_half_even_exact
 from fxlake.functions.text import scrub_nonprintable
 from fxlake.operators.envelopes import DEFAULT_BASE, RATE_PLACES, clock_columns
 
+DAYS_TYPE = "map<string,map<string,double>>"
+
 
 def _parses_as_object(text: Column) -> Column:
     return is_single_json_document(text) & starts_as_object(text)
 
 
-def _payload_days(doc: Column) -> Column:
-    """``data`` of a payload document as ``MAP<STRING, VARIANT>``, null if not an object."""
-    return json_object_map(F.try_variant_get(doc, "$.data", "variant"))
+def _payload_info(doc: Column) -> Column:
+    """``struct(is_payload, numeric, days)`` of one payload document (VARIANT).
 
-
-def _is_payload(doc: Column) -> Column:
-    """True when ``data`` is an object whose values are all objects."""
-    days = _payload_days(doc)
-    return days.isNotNull() & F.forall(
-        F.map_values(days), lambda d: json_object_map(d).isNotNull()
+    ``is_payload``: ``data`` is an object whose values are all objects;
+    ``numeric``: every rate is a JSON number; ``days``: the typed rate map.
+    """
+    data = F.try_variant_get(doc, "$.data", "variant")
+    days = F.try_variant_get(data, "$", DAYS_TYPE)
+    # The typed read fails for text rates too; only then look at the structure.
+    structure = F.when(days.isNotNull(), F.lit(True)).otherwise(
+        F.coalesce(
+            F.forall(F.map_values(json_object_map(data)), lambda d: json_object_map(d).isNotNull()),
+            F.lit(False),
+        )
+    )
+    return F.struct(
+        structure.alias("is_payload"),
+        only_numeric_values(data, nested=True).alias("numeric"),
+        days.alias("days"),
     )
 
 
@@ -56,79 +72,73 @@ def classify_history(payloads: DataFrame, value_col: str = "value") -> DataFrame
     df = df.withColumn("_v", F.try_parse_json("scrubbed")).withColumn(
         "_syntax_ok", _parses_as_object(F.col("scrubbed")) & F.col("_v").isNotNull()
     )
-    df = df.withColumn("_root", json_object_map(F.col("_v")))
-    # Bundle entries: (is text, text, parsed document) per value of the root object.
-    df = df.withColumn(
-        "_inner",
-        F.transform(
-            F.map_values("_root"),
-            lambda x: F.struct(
-                F.coalesce(F.schema_of_variant(x) == "STRING", F.lit(False)).alias("is_text"),
-                F.try_variant_get(x, "$", "string").alias("text"),
-            ),
-        ),
+    has_data = F.try_variant_get("_v", "$.data", "variant").isNotNull()
+    df = df.withColumn("_has_data", F.col("_syntax_ok") & has_data)
+    # Bundle: an object of strings, each one a payload document.
+    inner_texts = F.when(
+        F.col("_syntax_ok") & ~F.col("_has_data") & only_text_values(F.col("_v")),
+        F.map_values(F.try_variant_get("_v", "$", "map<string,string>")),
     )
     df = df.withColumn(
         "_inner",
         F.transform(
-            "_inner",
+            inner_texts,
             lambda s: F.struct(
-                s["is_text"].alias("is_text"),
-                _parses_as_object(s["text"]).alias("ok"),
-                F.try_parse_json(s["text"]).alias("doc"),
+                _parses_as_object(s).alias("ok"), F.try_parse_json(s).alias("doc")
             ),
         ),
     )
-    is_payload = F.col("_syntax_ok") & F.map_contains_key("_root", "data") & _is_payload(
-        F.col("_v")
-    )
-    is_bundle = (
-        F.col("_syntax_ok")
-        & ~F.map_contains_key("_root", "data")
-        & F.forall(
-            "_inner",
-            lambda s: s["is_text"] & s["ok"] & s["doc"].isNotNull() & _is_payload(s["doc"]),
-        )
-    )
     df = df.withColumn(
-        "form", F.when(is_payload, "payload").when(is_bundle, "bundle")
-    )
-    docs = F.when(F.col("form") == "payload", F.array("_v")).when(
-        F.col("form") == "bundle", F.transform("_inner", lambda s: s["doc"])
+        "_docs",
+        F.when(F.col("_has_data"), F.array(_payload_info(F.col("_v")))).when(
+            F.col("_inner").isNotNull(),
+            F.transform(
+                "_inner",
+                lambda d: F.when(d["ok"], _payload_info(d["doc"])).otherwise(
+                    F.struct(
+                        F.lit(False).alias("is_payload"),
+                        F.lit(False).alias("numeric"),
+                        F.lit(None).cast(DAYS_TYPE).alias("days"),
+                    )
+                ),
+            ),
+        ),
     )
+    all_payloads = F.forall("_docs", lambda d: d["is_payload"])
     df = df.withColumn(
-        "_days",
-        F.flatten(F.transform(docs, lambda d: F.map_entries(_payload_days(d)))),
+        "form",
+        F.when(F.col("_has_data") & all_payloads, "payload").when(
+            ~F.col("_has_data") & all_payloads, "bundle"
+        ),
     )
+    day_entries = F.flatten(F.transform("_docs", lambda d: F.map_entries(d["days"])))
     df = df.withColumn(
         "_days",
         F.transform(
-            "_days",
+            day_entries,
             lambda e: F.struct(
                 e["key"].alias("date_key"),
                 parse_date_key(e["key"]).alias("currency_date"),
-                json_object_map(e["value"]).alias("codes"),
+                e["value"].alias("codes"),
             ),
         ),
     )
     keys_ok = F.forall("_days", lambda d: d["currency_date"].isNotNull())
-    rates_ok = F.forall(
-        "_days", lambda d: F.forall(F.map_values(d["codes"]), lambda x: is_numeric_variant(x))
-    )
+    rates_ok = F.forall("_docs", lambda d: d["numeric"])
     n_rates = F.aggregate("_days", F.lit(0), lambda acc, d: acc + F.size(d["codes"]))
     status = (
         F.when(~F.col("_syntax_ok"), "rejected")
         .when(F.col("form").isNull(), "rejected")
-        .when(~keys_ok, "rejected")
         .when(~rates_ok, "rejected")
+        .when(~keys_ok, "rejected")
         .when(n_rates == 0, "empty")
         .otherwise("loaded")
     )
     reason = (
         F.when(~F.col("_syntax_ok"), "value is not exactly one JSON object")
         .when(F.col("form").isNull(), "neither a history payload nor a bundle of payloads")
-        .when(~keys_ok, "a date key is not a real yyyy-M-d date")
         .when(~rates_ok, "a rate is null or not a number")
+        .when(~keys_ok, "a date key is not a real yyyy-M-d date")
     )
     days = F.transform(
         "_days",
@@ -139,9 +149,7 @@ def classify_history(payloads: DataFrame, value_col: str = "value") -> DataFrame
                 F.map_entries(d["codes"]),
                 lambda e: F.struct(
                     e["key"].alias("code"),
-                    round_half_even_exact(
-                        F.variant_get(e["value"], "$", "double"), RATE_PLACES
-                    ).alias("rate"),
+                    round_half_even_exact(e["value"], RATE_PLACES).alias("rate"),
                 ),
             ).alias("rates"),
         ),
@@ -151,13 +159,16 @@ def classify_history(payloads: DataFrame, value_col: str = "value") -> DataFrame
         .withColumn("reason", reason)
         .withColumn("days", F.when(F.col("status").isin("loaded", "empty"), days))
     )
-    return df.drop("_v", "_syntax_ok", "_root", "_inner", "_days")
+    return df.drop("_v", "_syntax_ok", "_has_data", "_inner", "_docs", "_days")
 
 
 def history_day_rows(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per accepted payload, date key and code: ``date_key, currency_date, code, rate``."""
+    """One row per accepted payload, date key and code: ``date_key, currency_date, code, rate``.
+
+    ``days`` is null for rejected rows, and inline of null gives no rows.
+    """
     keep = keep or []
-    days = classified.where(F.col("status") == "loaded").select(*keep, F.inline("days"))
+    days = classified.select(*keep, F.inline("days"))
     return days.select(*keep, "date_key", "currency_date", F.inline("rates"))
 
 

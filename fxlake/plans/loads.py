@@ -25,17 +25,20 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fxlake import schemas
 from fxlake.operators import envelopes as env_ops
 from fxlake.operators import history as hist_ops
 from fxlake.operators import names as name_ops
 from fxlake.operators import responses as resp_ops
+from fxlake.operators.joins import broadcast_if_small
 from fxlake.operators.observations import KEY, latest_per_key
 from fxlake.session import configure, new_work_dir
 from fxlake.sinks import archive
 from fxlake.sinks.tables import (
     append_table,
+    overwrite_partitions,
     read_versioned_table,
     replace_table,
     write_quarantine,
@@ -43,6 +46,9 @@ from fxlake.sinks.tables import (
 from fxlake.sources.tables import read_table
 
 PARTITION = ["ingest_date"]
+#: Rows of a partition are clustered by series and date, which also keeps
+#: per-series scans of a partition to few row groups.
+CLUSTER = ["base_currency", "foreign_currency", "currency_date"]
 
 
 @dataclass
@@ -78,7 +84,7 @@ def load_daily_rates(
     try:
         write_quarantine(env_ops.rejected_envelopes(classified), quarantine_root)
         rows = env_ops.envelope_rate_rows(classified, run.run_date, run.clock, base_currency)
-        return append_table(_rates(rows), table_root, schemas.RATES, PARTITION)
+        return append_table(_rates(rows), table_root, schemas.RATES, PARTITION, CLUSTER)
     finally:
         classified.unpersist()
 
@@ -107,7 +113,7 @@ def load_historical_rates(
     try:
         write_quarantine(hist_ops.rejected_history(classified), quarantine_root)
         rows = hist_ops.history_rate_rows(classified, run.run_date, run.clock, base_currency)
-        return replace_table(_rates(rows), table_root, PARTITION)
+        return replace_table(_rates(rows), table_root, PARTITION, CLUSTER)
     finally:
         classified.unpersist()
 
@@ -143,7 +149,7 @@ def rebuild_rates_table(
         rows = hist_ops.history_rate_rows(hist, run.run_date, run.clock).unionByName(
             env_ops.envelope_rate_rows(env, run.run_date, run.clock)
         )
-        return replace_table(_rates(rows), table_root, PARTITION)
+        return replace_table(_rates(rows), table_root, PARTITION, CLUSTER)
     finally:
         hist.unpersist()
         env.unpersist()
@@ -180,7 +186,13 @@ def load_currency_details(payloads: DataFrame, table_root: str) -> str:
         doc.unpersist()
 
 
-# --- merge -------------------------------------------------------------------
+# --- merge ---------------------------------------------------------------------
+
+#: The deduplicated rate table is partitioned by the month of ``currency_date``:
+#: an upsert of daily rows then rewrites only the few months it touches.
+MERGED_PARTITION = ["currency_month"]
+MERGED_CLUSTER = ["base_currency", "foreign_currency", "currency_date"]
+MERGED_SCHEMA = T.StructType(schemas.RATES.fields + [T.StructField("currency_month", T.DateType())])
 
 
 def merge_daily_rows(existing: DataFrame, envelopes: DataFrame, run: RunClock) -> DataFrame:
@@ -190,21 +202,75 @@ def merge_daily_rows(existing: DataFrame, envelopes: DataFrame, run: RunClock) -
     (ties: larger id); other keys keep their current row.  Existing rows and
     new rows meet in one aggregation on the key (map-side partial), no join.
     """
-    current = latest_per_key(existing, positive_only=False).select(
+    current = latest_per_key(existing, positive_only=False)
+    new = daily_rows(envelopes, run, keep=["envelope_id", "landed_at"])
+    return _merge_rows(current, new)
+
+
+def _with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn("currency_month", F.trunc("currency_date", "month"))
+
+
+def build_merged_table(rates: DataFrame, table_root: str) -> str:
+    """Create (or fully replace) the deduplicated rate table from a rate table."""
+    cur = latest_per_key(rates, positive_only=False)
+    return replace_table(_with_month(cur), table_root, MERGED_PARTITION, MERGED_CLUSTER)
+
+
+def read_merged_table(spark: SparkSession, table_root: str) -> DataFrame:
+    return read_versioned_table(spark, table_root, MERGED_SCHEMA).select(*schemas.RATE_COLUMNS)
+
+
+def merge_daily_into_rates(
+    envelopes: DataFrame,
+    table_root: str,
+    quarantine_root: str,
+    run: RunClock | None = None,
+) -> str:
+    """Upsert the envelopes' rows into the deduplicated rate table at ``table_root``.
+
+    Only the currency months that the new rows touch are read and rewritten
+    (partition pruning on read, dynamic partition overwrite on write); the
+    rest of the table is left as it is.  The envelopes are classified once
+    and cached for the quarantine and the merge.
+    """
+    run = run or RunClock.now()
+    spark = envelopes.sparkSession
+    classified = env_ops.classify_envelopes(envelopes).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_quarantine(env_ops.rejected_envelopes(classified), quarantine_root)
+        new_rows = env_ops.envelope_rate_rows(
+            classified, run.run_date, run.clock, keep=["envelope_id", "landed_at"]
+        )
+        months = broadcast_if_small(
+            new_rows.select(F.trunc("currency_date", "month").alias("currency_month")).distinct()
+        )
+        touched = read_versioned_table(spark, table_root, MERGED_SCHEMA).join(
+            months, "currency_month", "left_semi"
+        )
+        merged = _merge_rows(touched.select(*schemas.RATE_COLUMNS), new_rows)
+        return overwrite_partitions(
+            _with_month(_rates(merged)), table_root, MERGED_SCHEMA, MERGED_PARTITION, MERGED_CLUSTER
+        )
+    finally:
+        classified.unpersist()
+
+
+def _merge_rows(current_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+    current = current_rows.select(
         *schemas.RATE_COLUMNS,
         F.lit(0).alias("_src"),
         F.lit(None).cast("timestamp").alias("_landed"),
         F.lit(None).cast("bigint").alias("_id"),
     )
-    new = daily_rows(envelopes, run, keep=["envelope_id", "landed_at"]).select(
+    new = new_rows.select(
         *schemas.RATE_COLUMNS,
         F.lit(1).alias("_src"),
         F.col("landed_at").alias("_landed"),
         F.col("envelope_id").alias("_id"),
     )
-    both = current.unionByName(new)
     order = ["_src", "_landed", "_id", "fetch_timestamp", "ingest_date", "exchange_rate", "uuid"]
-    best = both.groupBy(*KEY).agg(F.max(F.struct(*order, "currency_date")).alias("b"))
+    best = current.unionByName(new).groupBy(*KEY).agg(F.max(F.struct(*order)).alias("b"))
     return best.select(
         F.col("b.uuid").alias("uuid"),
         F.col("b.fetch_timestamp").alias("fetch_timestamp"),
@@ -216,28 +282,6 @@ def merge_daily_rows(existing: DataFrame, envelopes: DataFrame, run: RunClock) -
     )
 
 
-def merge_daily_into_rates(
-    envelopes: DataFrame,
-    table_root: str,
-    quarantine_root: str,
-    run: RunClock | None = None,
-    existing: DataFrame | None = None,
-) -> str:
-    """Upsert the envelopes' rows into the table at ``table_root`` as a new version.
-
-    ``existing`` defaults to the table's current version.  The merged rows are
-    written as a new version and committed only when complete.
-    """
-    run = run or RunClock.now()
-    spark = envelopes.sparkSession
-    if existing is None:
-        existing = read_versioned_table(spark, table_root, schemas.RATES)
-    classified = env_ops.classify_envelopes(envelopes)
-    write_quarantine(env_ops.rejected_envelopes(classified), quarantine_root)
-    merged = merge_daily_rows(existing, envelopes, run)
-    return replace_table(_rates(merged), table_root, PARTITION)
-
-
 # --- backfill ----------------------------------------------------------------
 
 
@@ -267,7 +311,7 @@ def backfill_history(
         "exchange_rate",
         F.lit(run.run_date).cast("date").alias("ingest_date"),
     )
-    append_table(stamped, table_root, schemas.RATES, PARTITION)
+    append_table(stamped, table_root, schemas.RATES, PARTITION, CLUSTER)
     return staged
 
 
@@ -347,15 +391,11 @@ def run_load_currency_details(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_merge_daily_into_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the landed envelopes into the deduplicated rate table."""
+    """Build the deduplicated rate table from the rate table, then merge the landed envelopes."""
     table, quarantine = _work(spark, "merge")
-    merge_daily_into_rates(
-        read_table(spark, tables_dir, "rate_envelopes"),
-        table,
-        quarantine,
-        existing=read_table(spark, tables_dir, "fx_rates"),
-    )
-    return read_versioned_table(spark, table, schemas.RATES)
+    build_merged_table(read_table(spark, tables_dir, "fx_rates"), table)
+    merge_daily_into_rates(read_table(spark, tables_dir, "rate_envelopes"), table, quarantine)
+    return read_merged_table(spark, table)
 
 
 def run_backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,17 +76,23 @@ def read_versioned_table(
     return spark.read.schema(schema).parquet(version_path(root, version))
 
 
-def _writer(df: DataFrame, partition_by: list[str] | None):
+def _writer(df: DataFrame, partition_by: list[str] | None, cluster_by: list[str] | None = None):
     if partition_by:
-        # Group rows of a partition value inside each task so that a task keeps
-        # one open file per value; no shuffle is added.
-        df = df.sortWithinPartitions(*partition_by)
+        # Range-partition on the partition columns (then the clustering
+        # columns): each task writes a few neighbouring partition values, so
+        # file counts stay near one per value, while a very large value (a
+        # bulk load) is split across several tasks by the sampled ranges.
+        keys = [*partition_by, *(cluster_by or [])]
+        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
         return df.write.partitionBy(*partition_by)
     return df.write
 
 
 def replace_table(
-    df: DataFrame, root: str, partition_by: list[str] | None = None
+    df: DataFrame,
+    root: str,
+    partition_by: list[str] | None = None,
+    cluster_by: list[str] | None = None,
 ) -> str:
     """Replace the whole table with ``df``; returns the new version id.
 
@@ -97,13 +103,19 @@ def replace_table(
     cur = current_version(spark, root)
     number = 1 if cur is None else cur[0] + 1
     version = uuid.uuid4().hex
-    _writer(df, partition_by).mode("errorifexists").parquet(version_path(root, version))
+    _writer(df, partition_by, cluster_by).mode("errorifexists").parquet(
+        version_path(root, version)
+    )
     _commit(spark, root, number, version)
     return version
 
 
 def append_table(
-    df: DataFrame, root: str, schema: T.StructType, partition_by: list[str] | None = None
+    df: DataFrame,
+    root: str,
+    schema: T.StructType,
+    partition_by: list[str] | None = None,
+    cluster_by: list[str] | None = None,
 ) -> str:
     """Append ``df`` to the table, creating it with ``schema`` if missing; returns the version id."""
     spark = df.sparkSession
@@ -113,12 +125,40 @@ def append_table(
         version = replace_table(empty, root, partition_by)
     else:
         version = cur[1]
-    _writer(df.select(*[f.name for f in schema.fields]), partition_by).mode("append").parquet(
+    _writer(df.select(*[f.name for f in schema.fields]), partition_by, cluster_by).mode(
+        "append"
+    ).parquet(
         version_path(root, version)
     )
     return version
 
 
+def overwrite_partitions(
+    df: DataFrame,
+    root: str,
+    schema: T.StructType,
+    partition_by: list[str],
+    cluster_by: list[str] | None = None,
+) -> str:
+    """Replace only the partitions present in ``df`` (dynamic overwrite); returns the version.
+
+    Partitions not present in ``df`` keep their files.  Spark stages the new
+    partition folders and swaps them in when the write job commits, so a
+    failed job leaves the table as it was.  A missing table is created.
+    """
+    spark = df.sparkSession
+    cur = current_version(spark, root)
+    if cur is None:
+        return replace_table(df, root, partition_by, cluster_by)
+    (
+        _writer(df.select(*[f.name for f in schema.fields]), partition_by, cluster_by)
+        .option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .parquet(version_path(root, cur[1]))
+    )
+    return cur[1]
+
+
 def write_quarantine(df: DataFrame, root: str, run_id: str | None = None) -> str:
     """Append rejected input rows under ``<root>/run=<run id>``; returns that folder."""
     run_id = run_id or uuid.uuid4().hex[:12]
