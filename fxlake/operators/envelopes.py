@@ -135,6 +135,17 @@ def classify_envelopes(envelopes: DataFrame, value_col: str = "value") -> DataFr
     return out.drop("_v", "_syntax_ok", "_meta", "_data", "_meta_obj", "_lu", "_lu_missing", "_data_map")
 
 
+def explode_rates(classified: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per code of the loaded envelopes: ``keep`` columns, ``code``, ``rate``.
+
+    ``rates`` is null unless the envelope loaded.  The outer form of the
+    generator is used and empty results are filtered on the generated column:
+    a plain ``inline`` makes Spark infer a ``size(rates) > 0`` filter and push
+    it to the scan, which would evaluate the whole classification twice.
+    """
+    return classified.select(*keep, F.inline_outer("rates")).where(F.col("code").isNotNull())
+
+
 def envelope_rate_rows(
     classified: DataFrame,
     run_date=None,
@@ -148,10 +159,7 @@ def envelope_rate_rows(
     """
     fetch_ts, ingest = clock_columns(run_date, clock)
     keep = keep or []
-    # ``rates`` is null unless the envelope loaded, and inline of null gives no
-    # rows; filtering on ``status`` instead would evaluate the classification
-    # twice once the filter is pushed towards the scan.
-    rows = classified.select(*keep, "header_date", F.inline("rates"))
+    rows = explode_rates(classified, [*keep, "header_date"])
     date_text = F.date_format("header_date", "yyyy-MM-dd")
     return rows.select(
         F.concat(F.col("code"), F.lit("/"), date_text).alias("uuid"),

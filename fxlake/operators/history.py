@@ -165,11 +165,14 @@ def classify_history(payloads: DataFrame, value_col: str = "value") -> DataFrame
 def history_day_rows(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per accepted payload, date key and code: ``date_key, currency_date, code, rate``.
 
-    ``days`` is null for rejected rows, and inline of null gives no rows.
+    ``days`` is null for rejected rows.  Outer generators with a filter on the
+    generated column keep Spark from pushing an inferred ``size(days) > 0``
+    filter (and with it the whole classification) down to the scan.
     """
     keep = keep or []
-    days = classified.select(*keep, F.inline("days"))
-    return days.select(*keep, "date_key", "currency_date", F.inline("rates"))
+    days = classified.select(*keep, F.inline_outer("days"))
+    rows = days.select(*keep, "date_key", "currency_date", F.inline_outer("rates"))
+    return rows.where(F.col("code").isNotNull())
 
 
 def history_rate_rows(

@@ -43,7 +43,7 @@ from fxlake.sinks.tables import (
     replace_table,
     write_quarantine,
 )
-from fxlake.sources.tables import read_table
+from fxlake.sources.tables import read_payload_table, read_table
 
 PARTITION = ["ingest_date"]
 #: Rows of a partition are clustered by series and date, which also keeps
@@ -354,14 +354,14 @@ def _work(spark: SparkSession, name: str) -> tuple[str, str]:
 def run_load_daily_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the landed daily envelopes to a new rate table; returns the table."""
     table, quarantine = _work(spark, "load-daily")
-    load_daily_rates(read_table(spark, tables_dir, "rate_envelopes"), table, quarantine)
+    load_daily_rates(read_payload_table(spark, tables_dir, "rate_envelopes"), table, quarantine)
     return read_versioned_table(spark, table, schemas.RATES)
 
 
 def run_load_historical_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace a rate table from the landed history payloads; returns the table."""
     table, quarantine = _work(spark, "load-history")
-    load_historical_rates(read_table(spark, tables_dir, "history_payloads"), table, quarantine)
+    load_historical_rates(read_payload_table(spark, tables_dir, "history_payloads"), table, quarantine)
     return read_versioned_table(spark, table, schemas.RATES)
 
 
@@ -369,8 +369,8 @@ def run_rebuild_rates_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild a rate table from all landed history payloads and daily envelopes."""
     table, quarantine = _work(spark, "rebuild")
     rebuild_rates_table(
-        read_table(spark, tables_dir, "history_payloads"),
-        read_table(spark, tables_dir, "rate_envelopes"),
+        read_payload_table(spark, tables_dir, "history_payloads"),
+        read_payload_table(spark, tables_dir, "rate_envelopes"),
         table,
         quarantine,
     )
@@ -384,7 +384,7 @@ def run_load_currency_details(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     table, _ = _work(spark, "load-names")
     try:
-        load_currency_details(read_table(spark, tables_dir, "name_payloads"), table)
+        load_currency_details(read_payload_table(spark, tables_dir, "name_payloads"), table)
     except LoadRejected:
         pass
     return read_versioned_table(spark, table, schemas.CURRENCIES)
@@ -394,7 +394,7 @@ def run_merge_daily_into_rates(spark: SparkSession, tables_dir: str) -> DataFram
     """Build the deduplicated rate table from the rate table, then merge the landed envelopes."""
     table, quarantine = _work(spark, "merge")
     build_merged_table(read_table(spark, tables_dir, "fx_rates"), table)
-    merge_daily_into_rates(read_table(spark, tables_dir, "rate_envelopes"), table, quarantine)
+    merge_daily_into_rates(read_payload_table(spark, tables_dir, "rate_envelopes"), table, quarantine)
     return read_merged_table(spark, table)
 
 
@@ -403,7 +403,7 @@ def run_backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, _ = _work(spark, "backfill")
     return backfill_history(
         read_table(spark, tables_dir, "backfill_ranges"),
-        read_table(spark, tables_dir, "rate_responses"),
+        read_payload_table(spark, tables_dir, "rate_responses"),
         table,
         table + "-staged",
     )
@@ -412,7 +412,7 @@ def run_backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_land_latest_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the newest names and latest-rates payloads; returns the landed objects."""
     table, _ = _work(spark, "landing")
-    land_latest_payloads(read_table(spark, tables_dir, "rate_responses"), table)
+    land_latest_payloads(read_payload_table(spark, tables_dir, "rate_responses"), table)
     landed = spark.read.parquet(table)
     return landed.select("feed", "response_id", "captured_at", "value")
 
@@ -420,21 +420,21 @@ def run_land_latest_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_archive_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the landed envelopes by day (last copy wins); returns the archive read back."""
     root, _ = _work(spark, "archive-daily")
-    archive.archive_daily(read_table(spark, tables_dir, "rate_envelopes"), root)
+    archive.archive_daily(read_payload_table(spark, tables_dir, "rate_envelopes"), root)
     return archive.read_daily_archive(spark, root)
 
 
 def run_archive_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the landed envelopes to a monthly archive; returns the archive read back."""
     root, _ = _work(spark, "archive-monthly")
-    archive.archive_monthly(read_table(spark, tables_dir, "rate_envelopes"), root)
+    archive.archive_monthly(read_payload_table(spark, tables_dir, "rate_envelopes"), root)
     return archive.read_monthly_archive(spark, root)
 
 
 def run_replay_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive envelopes by day, then load the archived envelopes again as rate rows."""
     root, quarantine = _work(spark, "replay")
-    archive.archive_daily(read_table(spark, tables_dir, "rate_envelopes"), root)
+    archive.archive_daily(read_payload_table(spark, tables_dir, "rate_envelopes"), root)
     archived = archive.read_daily_archive(spark, root).select(
         "envelope_id", F.lit("archive").alias("object_name"),
         F.lit(None).cast("timestamp").alias("landed_at"), "value",
@@ -447,5 +447,5 @@ def run_replay_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_scrub_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write scrubbed history payloads to a new location; returns them read back."""
     root, _ = _work(spark, "scrub")
-    scrub_payloads(read_table(spark, tables_dir, "history_payloads"), root)
+    scrub_payloads(read_payload_table(spark, tables_dir, "history_payloads"), root)
     return spark.read.parquet(root).select("payload_id", "value")

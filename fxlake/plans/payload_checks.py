@@ -21,7 +21,7 @@ from fxlake.operators.observations import latest_per_key
 from fxlake.plans.loads import RunClock, daily_rows
 from fxlake.schemas import CURRENCY_ATTRIBUTES
 from fxlake.session import configure
-from fxlake.sources.tables import read_table
+from fxlake.sources.tables import read_payload_table, read_table
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,19 +29,24 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _p(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    configure(spark)
+    return read_payload_table(spark, tables_dir, name)
+
+
 # --- daily envelopes ---------------------------------------------------------
 
 
 def validate_rate_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of every landed envelope (blank, rejected, undated, empty, loaded) and its row count."""
-    c = env_ops.classify_envelopes(_t(spark, tables_dir, "rate_envelopes"))
+    c = env_ops.classify_envelopes(_p(spark, tables_dir, "rate_envelopes"))
     n = F.when(F.col("status") == "loaded", F.size("rates")).otherwise(0).cast("bigint")
     return c.select("envelope_id", "status", n.alias("n_rates"), "reason")
 
 
 def duplicate_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads that landed more than once, grouped by exact value (blank values ignored)."""
-    e = _t(spark, tables_dir, "rate_envelopes").where(~is_blank("value"))
+    e = _p(spark, tables_dir, "rate_envelopes").where(~is_blank("value"))
     first = F.min(F.struct("landed_at", "envelope_id"))
     return (
         e.groupBy("value")
@@ -58,13 +63,10 @@ def duplicate_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rates_per_header_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per payload date: loadable envelopes, distinct codes, fewest and most codes per envelope."""
-    c = env_ops.classify_envelopes(_t(spark, tables_dir, "rate_envelopes")).where(
-        F.col("status") == "loaded"
-    )
-    rows = c.select(
-        "envelope_id", "header_date", F.size("rates").alias("_n"),
-        F.explode("rates.code").alias("code"),
+    c = env_ops.classify_envelopes(_p(spark, tables_dir, "rate_envelopes")).withColumn(
+        "_n", F.size("rates")
     )
+    rows = env_ops.explode_rates(c, ["envelope_id", "header_date", "_n"])
     return rows.groupBy(F.col("header_date").alias("currency_date")).agg(
         F.count_distinct("envelope_id").alias("n_envelopes"),
         F.count_distinct("code").alias("n_codes"),
@@ -75,7 +77,7 @@ def rates_per_header_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_landed_envelopes(spark: SparkSession, tables_dir: str, min_days: int = 1) -> DataFrame:
     """Envelopes landed more than ``min_days`` days after the date in their header."""
-    c = env_ops.classify_envelopes(_t(spark, tables_dir, "rate_envelopes"))
+    c = env_ops.classify_envelopes(_p(spark, tables_dir, "rate_envelopes"))
     dated = c.where(F.col("header_date").isNotNull())
     days_late = F.datediff(F.to_date("landed_at"), F.col("header_date"))
     return dated.select(
@@ -90,7 +92,7 @@ def reconcile_daily_with_table(spark: SparkSession, tables_dir: str) -> DataFram
     envelope's rate and the table's current rate, then a status.
     """
     run = RunClock.now()
-    env_rows = daily_rows(_t(spark, tables_dir, "rate_envelopes"), run, keep=["envelope_id", "landed_at"])
+    env_rows = daily_rows(_p(spark, tables_dir, "rate_envelopes"), run, keep=["envelope_id", "landed_at"])
     e = env_rows.select(
         "foreign_currency", "currency_date",
         F.struct("landed_at", "envelope_id", "exchange_rate").alias("e"),
@@ -123,7 +125,7 @@ def reconcile_daily_with_table(spark: SparkSession, tables_dir: str) -> DataFram
 
 def validate_history_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Form (payload or bundle), status and yield of every landed history payload."""
-    c = hist_ops.classify_history(_t(spark, tables_dir, "history_payloads"))
+    c = hist_ops.classify_history(_p(spark, tables_dir, "history_payloads"))
     keys_with_rates = F.array_distinct(
         F.transform(F.filter("days", lambda d: F.size(d["rates"]) > 0), lambda d: d["date_key"])
     )
@@ -147,13 +149,13 @@ def validate_history_payloads(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def history_range_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered dates of each accepted history payload against its requested range."""
-    c = hist_ops.classify_history(_t(spark, tables_dir, "history_payloads")).where(
+    c = hist_ops.classify_history(_p(spark, tables_dir, "history_payloads")).where(
         F.col("status").isin("loaded", "empty")
     )
     accepted = c.select("payload_id", "range_id")
     delivered = (
-        c.select("payload_id", F.inline("days"))
-        .where(F.size("rates") > 0)
+        c.select("payload_id", F.inline_outer("days"))
+        .where(F.col("date_key").isNotNull() & (F.size("rates") > 0))
         .select("payload_id", F.col("currency_date").alias("d"), F.lit(1).alias("got"), F.lit(0).alias("want"))
     )
     calendar = resp_ops.backfill_calendar(_t(spark, tables_dir, "backfill_ranges"))
@@ -208,7 +210,7 @@ def _attrs_differ(a: str, b: str) -> F.Column:
 
 def currency_detail_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes added, removed or changed between consecutive accepted snapshots."""
-    snaps, entries = snapshot_entries(_t(spark, tables_dir, "name_payloads"))
+    snaps, entries = snapshot_entries(_p(spark, tables_dir, "name_payloads"))
     attrs = F.struct(*CURRENCY_ATTRIBUTES)
     cur = entries.select("idx", "currency_code", attrs.alias("c"))
     prev = entries.select((F.col("idx") + 1).alias("idx"), "currency_code", attrs.alias("p"))
@@ -225,7 +227,7 @@ def currency_detail_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scd2_currency_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Slowly changing history of each code's attributes with validity intervals."""
-    snaps, entries = snapshot_entries(_t(spark, tables_dir, "name_payloads"))
+    snaps, entries = snapshot_entries(_p(spark, tables_dir, "name_payloads"))
     return scd2_from_entries(snaps, entries)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fxlake.operators import responses as ops
 from fxlake.operators.observations import latest_per_key
 from fxlake.session import configure
-from fxlake.sources.tables import read_table
+from fxlake.sources.tables import read_payload_table, read_table
 
 BACKFILL_CALENDAR_SQL = """
 SELECT range_id, base_currency, CAST(d AS DATE) AS request_date
@@ -23,6 +23,11 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _p(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    configure(spark)
+    return read_payload_table(spark, tables_dir, name)
+
+
 def backfill_calendar(spark, tables_dir):
     """One row per requested day of each distinct backfill range."""
     return ops.backfill_calendar(_t(spark, tables_dir, "backfill_ranges"))
@@ -31,35 +36,35 @@ def backfill_calendar(spark, tables_dir):
 def backfill_coverage(spark, tables_dir):
     """Per backfill request: days with a usable response, only errors, or nothing."""
     return ops.backfill_coverage(
-        _t(spark, tables_dir, "backfill_ranges"), _t(spark, tables_dir, "rate_responses")
+        _t(spark, tables_dir, "backfill_ranges"), _p(spark, tables_dir, "rate_responses")
     ).select("range_id", "base_currency", "n_days", "n_ok", "n_error", "n_missing", "complete")
 
 
 def backfill_retry_dates(spark, tables_dir):
     """Requested days still lacking a usable response."""
     return ops.backfill_retry_dates(
-        _t(spark, tables_dir, "backfill_ranges"), _t(spark, tables_dir, "rate_responses")
+        _t(spark, tables_dir, "backfill_ranges"), _p(spark, tables_dir, "rate_responses")
     )
 
 
 def bundle_responses_by_date(spark, tables_dir):
     """One bundle document per backfill range, request date -> response body."""
-    return ops.bundle_responses_by_date(_t(spark, tables_dir, "rate_responses"))
+    return ops.bundle_responses_by_date(_p(spark, tables_dir, "rate_responses"))
 
 
 def response_status_summary(spark, tables_dir):
     """Responses per feed, status and capture year, with data and header counts."""
-    return ops.response_status_summary(_t(spark, tables_dir, "rate_responses"))
+    return ops.response_status_summary(_p(spark, tables_dir, "rate_responses"))
 
 
 def wrap_rate_envelope(spark, tables_dir):
     """Every captured latest-rates response as the daily envelope the loader reads."""
-    return ops.wrap_rate_envelopes(_t(spark, tables_dir, "rate_responses"))
+    return ops.wrap_rate_envelopes(_p(spark, tables_dir, "rate_responses"))
 
 
 def parse_response_dates(spark, tables_dir):
     """Calendar date written in each response's HTTP date header, and whether it parses."""
-    return ops.parse_response_dates(_t(spark, tables_dir, "rate_responses"))
+    return ops.parse_response_dates(_p(spark, tables_dir, "rate_responses"))
 
 
 def export_payloads(rates: DataFrame) -> DataFrame:

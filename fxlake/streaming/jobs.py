@@ -262,9 +262,11 @@ def _latest_rates_writer(table_root: str, quarantine_dir: str):
         env_ops.rejected_envelopes(classified).write.mode("overwrite").parquet(
             f"{quarantine_dir}/batch_id={batch_id}"
         )
-        rows = classified.where(F.col("status") == "loaded").select(
-            F.col("header_ts").alias("event_time"), "landed_at", "envelope_id",
-            F.col("header_date").alias("currency_date"), F.inline("rates"),
+        rows = env_ops.explode_rates(
+            classified.withColumn("event_time", F.col("header_ts")).withColumn(
+                "currency_date", F.col("header_date")
+            ),
+            ["event_time", "landed_at", "envelope_id", "currency_date"],
         ).select(
             F.col("code").alias("foreign_currency"), "event_time", "landed_at", "envelope_id",
             "currency_date", F.col("rate").alias("exchange_rate"),
@@ -322,9 +324,7 @@ def _alert_group(key, pdfs, state):
 def rate_move_alerts(envelopes: DataFrame) -> DataFrame:
     """Alerts for rates moving by ``MOVE_ALERT_PCT`` or more from the previous landed rate."""
     classified = env_ops.classify_envelopes(envelopes)
-    rows = classified.where(F.col("status") == "loaded").select(
-        "envelope_id", "landed_at", F.inline("rates")
-    ).select(
+    rows = env_ops.explode_rates(classified, ["envelope_id", "landed_at"]).select(
         "envelope_id", "landed_at", F.col("code").alias("foreign_currency"),
         F.col("rate").alias("exchange_rate"),
     )
