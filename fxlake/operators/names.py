@@ -31,10 +31,32 @@ def classify_names(payloads: DataFrame, value_col: str = "value") -> DataFrame:
         ]
         return json_object_map(e).isNotNull() & reduce(lambda a, b: a & b, has_all)
 
-    accepted = syntax_ok & F.col("entries").isNotNull() & F.forall(
-        F.map_values("entries"), entry_ok
+    bad_codes = F.transform(
+        F.filter(F.map_entries("entries"), lambda e: ~F.coalesce(entry_ok(e["value"]), F.lit(False))),
+        lambda e: e["key"],
+    )
+    df = df.withColumn("_syntax_ok", F.coalesce(syntax_ok, F.lit(False))).withColumn(
+        "_bad_codes", bad_codes
+    )
+    accepted = (
+        F.col("_syntax_ok") & F.col("entries").isNotNull() & (F.size("_bad_codes") == 0)
+    )
+    reason = (
+        F.when(~F.col("_syntax_ok"), "value is not exactly one JSON object")
+        .when(F.col("entries").isNull(), "data is missing or not an object")
+        .when(
+            F.size("_bad_codes") > 0,
+            F.concat(
+                F.lit("entries lacking an attribute: "),
+                F.array_join(F.slice(F.array_sort("_bad_codes"), 1, 5), ", "),
+            ),
+        )
+    )
+    return (
+        df.withColumn("accepted", F.coalesce(accepted, F.lit(False)))
+        .withColumn("reason", reason)
+        .drop("_v", "_syntax_ok", "_bad_codes")
     )
-    return df.withColumn("accepted", F.coalesce(accepted, F.lit(False))).drop("_v")
 
 
 def currency_rows(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -182,6 +182,18 @@ def history_range_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- currency-detail snapshots -------------------------------------------------
 
 
+def validate_name_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each landed currency-detail document would load, its entry count and why not."""
+    c = name_ops.classify_names(_p(spark, tables_dir, "name_payloads"))
+    return c.select(
+        "payload_id",
+        "landed_at",
+        F.when(F.col("accepted"), "accepted").otherwise("rejected").alias("status"),
+        F.coalesce(F.size("entries"), F.lit(0)).cast("bigint").alias("n_entries"),
+        "reason",
+    )
+
+
 def snapshot_entries(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted currency-detail snapshots in landing order.
 
