@@ -6,9 +6,11 @@ retries leave exact copies.  Analytics work on *observations*: one row per
 fetched rate (ties: the later ``ingest_date``, then the larger rate).  Codes are
 compared exactly as stored.
 
-The reduction is a single hash aggregation on the full key.  Spark computes it
+The reduction is a single aggregation on the full key.  Spark computes it
 partially before the shuffle, so repeated loads of one key collapse map-side
-and no key can concentrate the table in one task.  After the reduction a
+and no key can concentrate the table in one task.  (The maximum of a struct
+is planned as a sort-based aggregate, which spills instead of failing when a
+task's keys do not fit in memory.)  After the reduction a
 series holds at most one row per calendar day, which bounds every per-series
 window used by the analytics.
 """
@@ -54,8 +56,18 @@ def latest_per_key(rates: DataFrame, positive_only: bool = True) -> DataFrame:
 
 
 def observations(rates: DataFrame) -> DataFrame:
-    """Observations: ``base_currency, foreign_currency, currency_date, exchange_rate``."""
-    return latest_per_key(rates, positive_only=True).select(*KEY, "exchange_rate")
+    """Observations: ``base_currency, foreign_currency, currency_date, exchange_rate``.
+
+    Only the ordering columns enter the aggregate, so the scan reads five of
+    the seven columns (``uuid``, the widest, is pruned).
+    """
+    pick = F.max(F.struct("fetch_timestamp", "ingest_date", "exchange_rate"))
+    return (
+        rates.where(F.col("currency_date").isNotNull() & (F.col("exchange_rate") > 0))
+        .groupBy(*KEY)
+        .agg(pick.alias("w"))
+        .select(*KEY, F.col("w.exchange_rate").alias("exchange_rate"))
+    )
 
 
 def snapshot_as_of(rates: DataFrame, as_of) -> DataFrame:
