@@ -49,6 +49,27 @@ def _lit_or_col(value, default: Column) -> Column:
     return F.lit(value)
 
 
+#: Declared shape of a daily envelope.
+ENVELOPE_TYPE = "struct<meta:struct<last_updated_at:string>,data:map<string,double>>"
+
+
+def decode_envelopes(envelopes: DataFrame, value_col: str = "value") -> DataFrame:
+    """Envelopes decoded into the declared shape ``meta.last_updated_at``, ``data``.
+
+    Values that are not one JSON object decode to null; ``data`` is null when
+    missing, not an object or holding a rate that does not read as a number.
+    """
+    v = F.try_parse_json(F.col(value_col))
+    ok = is_single_json_document(value_col) & starts_as_object(value_col)
+    decoded = F.try_variant_get(v, "$", ENVELOPE_TYPE)
+    return envelopes.withColumn("envelope", F.when(ok, decoded))
+
+
+def encode_envelopes(decoded: DataFrame, col: str = "envelope") -> DataFrame:
+    """Decoded envelopes as JSON text; a null header is written as ``null``."""
+    return decoded.withColumn("value", F.to_json(F.col(col), {"ignoreNullFields": "false"}))
+
+
 def clock_columns(run_date=None, clock=None) -> tuple[Column, Column]:
     """``(fetch_timestamp, ingest_date)`` for a load run.
 

@@ -6,9 +6,9 @@ import os
 import duckdb
 import pytest
 
-from fxlake.plans import analytics, reports, responses
+from fxlake.plans import analytics, reports, responses, steps
 
-TABLES = ["fx_rates", "currency_details", "backfill_ranges"]
+TABLES = ["fx_rates", "currency_details", "backfill_ranges", "rate_envelopes"]
 
 CASES = {
     "rate_summary_report": (reports.rate_summary_report, reports.RATE_SUMMARY_REPORT_SQL),
@@ -43,6 +43,14 @@ CASES = {
     "dimension_key_issues": (analytics.dimension_key_issues, analytics.DIMENSION_KEY_ISSUES_SQL),
     "enrich_rates_with_names": (analytics.enrich_rates_with_names, analytics.ENRICH_RATES_WITH_NAMES_SQL),
     "forward_fill_rates": (analytics.forward_fill_rates, analytics.FORWARD_FILL_RATES_SQL),
+    "filter_ingest_window": (steps.filter_ingest_window, steps.FILTER_INGEST_WINDOW_SQL),
+    "filter_currencies": (steps.filter_currencies, steps.FILTER_CURRENCIES_SQL),
+    "filter_month": (steps.filter_month, steps.FILTER_MONTH_SQL),
+    "join_currency_details": (steps.join_currency_details, steps.JOIN_CURRENCY_DETAILS_SQL),
+    "project_report_columns": (steps.project_report_columns, steps.PROJECT_REPORT_COLUMNS_SQL),
+    "aggregate_rate_stats": (steps.aggregate_rate_stats, steps.AGGREGATE_RATE_STATS_SQL),
+    "round_rates": (steps.round_rates, steps.ROUND_RATES_SQL),
+    "derive_archive_partition": (steps.derive_archive_partition, steps.DERIVE_ARCHIVE_PARTITION_SQL),
 }
 
 
