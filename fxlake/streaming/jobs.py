@@ -133,20 +133,24 @@ def landing_counts_view(spark: SparkSession, parts_dir: str) -> DataFrame:
     )
 
 
+def start_landing_counts(envelopes: DataFrame, work_dir: str):
+    """Start the hourly landing counts over a stream of envelopes; results under ``work_dir``."""
+    return (
+        envelopes.writeStream.foreachBatch(
+            _partial_counts_writer(f"{work_dir}/parts", landing_count_partials)
+        )
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def stream_landing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly counts of landed envelopes, maintained by a stream over the landing table."""
     configure(spark)
     work = new_work_dir(spark, "landing-counts")
     stream = landing_stream(spark, tables_dir, "rate_envelopes", schemas.RATE_ENVELOPES)
-    q = (
-        stream.writeStream.foreachBatch(
-            _partial_counts_writer(f"{work}/parts", landing_count_partials)
-        )
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
+    _run(start_landing_counts(stream, work))
     return landing_counts_view(spark, f"{work}/parts")
 
 
@@ -163,20 +167,24 @@ def error_windows_view(spark: SparkSession, parts_dir: str) -> DataFrame:
     ).withColumn("error_share", F.col("n_errors") / F.col("n_responses"))
 
 
+def start_error_windows(responses: DataFrame, work_dir: str):
+    """Start the daily error counts over a stream of captured responses."""
+    return (
+        responses.writeStream.foreachBatch(
+            _partial_counts_writer(f"{work_dir}/parts", error_window_partials)
+        )
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def stream_response_error_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily error counts per feed of the rate service, from a stream of captured responses."""
     configure(spark)
     work = new_work_dir(spark, "error-windows")
     stream = landing_stream(spark, tables_dir, "rate_responses", schemas.RATE_RESPONSES)
-    q = (
-        stream.writeStream.foreachBatch(
-            _partial_counts_writer(f"{work}/parts", error_window_partials)
-        )
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
+    _run(start_error_windows(stream, work))
     return error_windows_view(spark, f"{work}/parts")
 
 
@@ -224,20 +232,28 @@ def dedupe_envelope_stream(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def start_dedupe(envelopes: DataFrame, work_dir: str):
+    """Start the repeat filter over a stream of envelopes; kept rows go to ``work_dir/out``."""
+    return (
+        dedupe_envelope_stream(envelopes)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start(f"{work_dir}/out")
+    )
+
+
+def kept_envelopes(spark: SparkSession, work_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{work_dir}/out").select("envelope_id", "landed_at", "object_name")
+
+
 def stream_dedupe_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Envelopes kept after dropping repeats landed within 24 hours of an identical payload."""
     configure(spark)
     work = new_work_dir(spark, "dedupe")
     stream = landing_stream(spark, tables_dir, "rate_envelopes", schemas.RATE_ENVELOPES)
-    q = (
-        dedupe_envelope_stream(stream)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{work}/out")
-    )
-    _run(q)
-    return spark.read.parquet(f"{work}/out").select("envelope_id", "landed_at", "object_name")
+    _run(start_dedupe(stream, work))
+    return kept_envelopes(spark, work)
 
 
 # --- newest rate per currency ----------------------------------------------------------
@@ -284,20 +300,30 @@ def _latest_struct(spark: SparkSession):
     return _parse_datatype_string(LATEST_SCHEMA)
 
 
+def start_latest_rates(envelopes: DataFrame, work_dir: str):
+    """Start the newest-rate table upserts over a stream of envelopes."""
+    return (
+        envelopes.writeStream.foreachBatch(
+            _latest_rates_writer(f"{work_dir}/table", f"{work_dir}/quarantine")
+        )
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def latest_rates_table(spark: SparkSession, work_dir: str) -> DataFrame:
+    table = read_versioned_table(spark, f"{work_dir}/table", _latest_struct(spark))
+    return table.select("foreign_currency", "currency_date", "exchange_rate", "envelope_id")
+
+
 def stream_latest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuously maintained newest rate per foreign currency from landed envelopes."""
     configure(spark)
     work = new_work_dir(spark, "latest-rates")
     stream = landing_stream(spark, tables_dir, "rate_envelopes", schemas.RATE_ENVELOPES)
-    q = (
-        stream.writeStream.foreachBatch(_latest_rates_writer(f"{work}/table", f"{work}/quarantine"))
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
-    table = read_versioned_table(spark, f"{work}/table", _latest_struct(spark))
-    return table.select("foreign_currency", "currency_date", "exchange_rate", "envelope_id")
+    _run(start_latest_rates(stream, work))
+    return latest_rates_table(spark, work)
 
 
 # --- move alerts -------------------------------------------------------------------------
@@ -338,17 +364,21 @@ def rate_move_alerts(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def start_move_alerts(envelopes: DataFrame, work_dir: str):
+    """Start the move alerts over a stream of envelopes; alerts go to ``work_dir/out``."""
+    return (
+        rate_move_alerts(envelopes)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start(f"{work_dir}/out")
+    )
+
+
 def stream_rate_move_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for landed daily rates that moved 5 percent or more from the previous landed rate."""
     configure(spark)
     work = new_work_dir(spark, "move-alerts")
     stream = landing_stream(spark, tables_dir, "rate_envelopes", schemas.RATE_ENVELOPES)
-    q = (
-        rate_move_alerts(stream)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{work}/out")
-    )
-    _run(q)
+    _run(start_move_alerts(stream, work))
     return spark.read.parquet(f"{work}/out")
