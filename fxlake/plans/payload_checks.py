@@ -148,34 +148,44 @@ def validate_history_payloads(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def history_range_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered dates of each accepted history payload against its requested range."""
+    """Delivered dates of each accepted history payload against its requested range.
+
+    Requested days are counted once per range, and only the delivered dates
+    are matched against the calendar (an equi-join on range and date), so a
+    range landed many times never multiplies its calendar by its copies.
+    """
     c = hist_ops.classify_history(_p(spark, tables_dir, "history_payloads")).where(
         F.col("status").isin("loaded", "empty")
     )
     accepted = c.select("payload_id", "range_id")
     delivered = (
-        c.select("payload_id", F.inline_outer("days"))
+        c.select("payload_id", "range_id", F.inline_outer("days"))
         .where(F.col("date_key").isNotNull() & (F.size("rates") > 0))
-        .select("payload_id", F.col("currency_date").alias("d"), F.lit(1).alias("got"), F.lit(0).alias("want"))
+        .select("payload_id", "range_id", F.col("currency_date").alias("request_date"))
+        .distinct()
     )
     calendar = resp_ops.backfill_calendar(_t(spark, tables_dir, "backfill_ranges"))
-    requested = accepted.join(calendar, "range_id").select(
-        "payload_id", F.col("request_date").alias("d"), F.lit(0).alias("got"), F.lit(1).alias("want")
-    )
-    per_day = delivered.unionByName(requested).groupBy("payload_id", "d").agg(
-        F.max("got").alias("got"), F.max("want").alias("want")
+    requested = calendar.groupBy("range_id").agg(F.count(F.lit(1)).alias("n_requested"))
+    matched = delivered.join(
+        calendar.select("range_id", "request_date", F.lit(1).alias("_in_range")),
+        ["range_id", "request_date"],
+        "left",
     )
-    counts = per_day.groupBy("payload_id").agg(
-        F.sum("want").alias("n_requested"),
-        F.sum("got").alias("n_delivered"),
-        F.sum(F.when((F.col("got") == 1) & (F.col("want") == 0), 1).otherwise(0)).alias("n_extra"),
-        F.sum(F.when((F.col("got") == 0) & (F.col("want") == 1), 1).otherwise(0)).alias("n_missing"),
+    per_payload = matched.groupBy("payload_id").agg(
+        F.count(F.lit(1)).alias("n_delivered"),
+        F.count("_in_range").alias("n_overlap"),
     )
-    out = accepted.join(counts, "payload_id", "left")
+    out = accepted.join(per_payload, "payload_id", "left").join(requested, "range_id", "left")
+    n_req = F.coalesce("n_requested", F.lit(0))
+    n_del = F.coalesce("n_delivered", F.lit(0))
+    n_both = F.coalesce("n_overlap", F.lit(0))
     return out.select(
-        "payload_id", "range_id",
-        *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k)
-          for k in ("n_requested", "n_delivered", "n_extra", "n_missing")],
+        "payload_id",
+        "range_id",
+        n_req.cast("bigint").alias("n_requested"),
+        n_del.cast("bigint").alias("n_delivered"),
+        (n_del - n_both).cast("bigint").alias("n_extra"),
+        (n_req - n_both).cast("bigint").alias("n_missing"),
     )
 
 

@@ -376,3 +376,24 @@ def test_export_round_trip(spark, tables_dir, workdir):
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
     n = {r.base_currency: r.n_rates for r in out.collect()}
     assert sum(n.values()) == want.count()
+
+
+def test_history_range_mismatch_against_python(spark, tables_dir):
+    ranges = pd.read_parquet(f"{tables_dir}/backfill_ranges.parquet").drop_duplicates(
+        ["range_id", "base_currency", "start_date", "end_date"])
+    requested = defaultdict(set)
+    for r in ranges.itertuples():
+        if not pd.isna(r.end_date) and r.start_date <= r.end_date:
+            requested[r.range_id] |= set(pd.date_range(r.start_date, r.end_date).date)
+    want = {}
+    for r in pd.read_parquet(f"{tables_dir}/history_payloads.parquet").itertuples():
+        form, status, _, _ = py_history(r.value)
+        if status not in ("loaded", "empty"):
+            continue
+        obj = json.loads(py_scrub(r.value))
+        docs = [obj] if form == "payload" else [json.loads(t) for t in obj.values()]
+        got_days = {_key_date(k) for d in docs for k, codes in d["data"].items() if codes}
+        req = requested.get(r.range_id, set())
+        want[r.payload_id] = (r.range_id, len(req), len(got_days), len(got_days - req), len(req - got_days))
+    got = {r.payload_id: tuple(r)[1:] for r in payload_checks.history_range_mismatch(spark, tables_dir).collect()}
+    assert got == want
