@@ -24,6 +24,15 @@ from fxlake.session import configure
 from fxlake.sources.tables import read_payload_table, read_table
 
 
+#: Payloads landed more than once (exact value; blank values ignored).
+DUPLICATE_ENVELOPES_SQL = """
+SELECT arg_min(envelope_id, (landed_at, envelope_id)) AS first_envelope_id, count(*) AS n_copies,
+       min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM rate_envelopes WHERE trim(value) <> ''
+GROUP BY value HAVING count(*) > 1
+"""
+
+
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     configure(spark)
     return read_table(spark, tables_dir, name)

@@ -18,6 +18,26 @@ FROM (SELECT DISTINCT range_id, base_currency, start_date, end_date FROM backfil
 """
 
 
+#: Calendar date written in each response's HTTP date header (GMT or UTC, any case).
+PARSE_RESPONSE_DATES_SQL = r"""
+SELECT response_id, d IS NOT NULL AS header_valid, d AS header_date
+FROM (SELECT response_id,
+             CAST(try_strptime(regexp_extract(date_header,
+               '^(?:mon|tue|wed|thu|fri|sat|sun), (\d{1,2} [a-z]{3} \d{4} \d{1,2}:\d{1,2}:\d{1,2}) (?:gmt|utc)$',
+               1, 'i'), '%d %b %Y %H:%M:%S') AS DATE) AS d
+      FROM rate_responses)
+"""
+
+#: Responses per feed, status and capture year; bodies that are objects with an object ``data``.
+RESPONSE_STATUS_SUMMARY_SQL = """
+SELECT feed, status_code, CAST(year(captured_at) AS INTEGER) AS year, count(*) AS n_responses,
+       count(*) FILTER (WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+                        AND json_type(value, '$.data') = 'OBJECT') AS n_with_data,
+       count(*) FILTER (WHERE date_header IS NULL) AS n_no_header
+FROM rate_responses GROUP BY 1, 2, 3
+"""
+
+
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     configure(spark)
     return read_table(spark, tables_dir, name)

@@ -6,9 +6,9 @@ import os
 import duckdb
 import pytest
 
-from fxlake.plans import analytics, reports, responses, steps
+from fxlake.plans import analytics, payload_checks, reports, responses, steps
 
-TABLES = ["fx_rates", "currency_details", "backfill_ranges", "rate_envelopes"]
+TABLES = ["fx_rates", "currency_details", "backfill_ranges", "rate_envelopes", "rate_responses"]
 
 CASES = {
     "rate_summary_report": (reports.rate_summary_report, reports.RATE_SUMMARY_REPORT_SQL),
@@ -51,6 +51,9 @@ CASES = {
     "aggregate_rate_stats": (steps.aggregate_rate_stats, steps.AGGREGATE_RATE_STATS_SQL),
     "round_rates": (steps.round_rates, steps.ROUND_RATES_SQL),
     "derive_archive_partition": (steps.derive_archive_partition, steps.DERIVE_ARCHIVE_PARTITION_SQL),
+    "parse_response_dates": (responses.parse_response_dates, responses.PARSE_RESPONSE_DATES_SQL),
+    "response_status_summary": (responses.response_status_summary, responses.RESPONSE_STATUS_SUMMARY_SQL),
+    "duplicate_envelopes": (payload_checks.duplicate_envelopes, payload_checks.DUPLICATE_ENVELOPES_SQL),
 }
 
 
