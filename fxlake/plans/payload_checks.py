@@ -17,7 +17,6 @@ from fxlake.operators import history as hist_ops
 from fxlake.operators import names as name_ops
 from fxlake.operators import responses as resp_ops
 from fxlake.operators.joins import broadcast_if_small
-from fxlake.operators.observations import latest_per_key
 from fxlake.plans.loads import RunClock, daily_rows
 from fxlake.schemas import CURRENCY_ATTRIBUTES
 from fxlake.session import configure

@@ -12,11 +12,18 @@ continues with the files that landed since, without loss or double counting.
   its own batch folder (rewritten, not duplicated, if the batch is replayed);
   the result view sums the partials.
 * ``stream_dedupe_envelopes`` - drops repeats of a payload within 24 hours;
-  per-payload state holds the last landing time and expires with the
-  watermark, so state stays bounded.
+  per-payload state holds the last landing time and is dropped once newer
+  landings are a day ahead, so state stays bounded.
 * ``stream_latest_rates`` - upserts the newest rate per currency into a table.
 * ``stream_rate_move_alerts`` - per-currency state with the previous rate.
 
+The order-dependent monitors (repeats, moves) run per micro-batch with
+``foreachBatch``: the state of the previous batch joins the batch as earlier
+rows, the previous row of each key is found with
+:func:`fxlake.operators.ordering.previous_in_order` (no key is gathered into
+one task), and output and state are written under the batch id, so a batch
+that runs again after a failure rewrites its own folders.
+
 The ``(spark, tables_dir)`` functions run a job until all landed data is
 processed (``availableNow``) and return its result, read back.
 """
@@ -25,14 +32,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fxlake import schemas
 from fxlake.functions.text import is_blank
 from fxlake.operators import envelopes as env_ops
+from fxlake.operators.ordering import previous_in_order
 from fxlake.plans.loads import RunClock
 from fxlake.session import configure, new_work_dir
 from fxlake.sinks.tables import read_versioned_table, replace_table
@@ -188,58 +194,95 @@ def stream_response_error_windows(spark: SparkSession, tables_dir: str) -> DataF
     return error_windows_view(spark, f"{work}/parts")
 
 
+# --- per-batch state -------------------------------------------------------------
+
+
+def _batch_dirs(spark: SparkSession, root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and name[len("batch_id="):].isdigit():
+            ids.append(int(name[len("batch_id="):]))
+    return sorted(ids)
+
+
+def read_state_before(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
+    """State written by the latest micro-batch before ``batch_id`` (empty if none).
+
+    Each batch writes its state into its own folder, so a replayed batch reads
+    the same state again and rewrites its own folder: the result does not
+    depend on how often a batch ran.
+    """
+    earlier = [b for b in _batch_dirs(spark, root) if b < batch_id]
+    if not earlier:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/batch_id={earlier[-1]}")
+
+
+def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
+
 # --- repeats within a day ------------------------------------------------------------
 
+DEDUP_STATE = "value_hash string, landed_at timestamp, envelope_id bigint"
 
-def _dedupe_group(key, pdfs, state):
-    """Keep rows whose previous copy (kept or not) landed more than the window before."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["landed_at", "envelope_id"])
-    last = state.get[0] if state.exists else None
-    keep = []
-    window = pd.Timedelta(DEDUP_WINDOW)
-    for landed in pdf["landed_at"]:
-        keep.append(last is None or landed - last > window)
-        last = landed
-    expiry_ms = int((last + window).timestamp() * 1000) + 1
-    if expiry_ms > state.getCurrentWatermarkMs():
-        state.update((last,))
-        state.setTimeoutTimestamp(expiry_ms)
-    elif state.exists:
-        state.remove()
-    out = pdf[keep][["envelope_id", "landed_at", "object_name"]]
-    yield out
-
-
-def dedupe_envelope_stream(envelopes: DataFrame) -> DataFrame:
-    """Envelopes minus repeats of an identical payload landed within the window before."""
-    rows = envelopes.where(~is_blank("value")).select(
-        "envelope_id", "landed_at", "object_name", F.sha2("value", 256).alias("value_hash")
-    )
-    hours = int(DEDUP_WINDOW.total_seconds() // 3600)
-    return (
-        rows.withWatermark("landed_at", f"{hours} hours")
-        .groupBy("value_hash")
-        .applyInPandasWithState(
-            _dedupe_group,
-            "envelope_id long, landed_at timestamp, object_name string",
-            "last_landed timestamp",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
+
+def _dedupe_writer(work_dir: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.where(~is_blank("value")).select(
+            "envelope_id", "landed_at", "object_name", F.sha2("value", 256).alias("value_hash"),
+            F.lit(False).alias("_state"),
         )
-    )
+        state = read_state_before(spark, f"{work_dir}/state", batch_id, DEDUP_STATE).select(
+            "envelope_id", "landed_at", F.lit(None).cast("string").alias("object_name"),
+            "value_hash", F.lit(True).alias("_state"),
+        )
+        both = rows.unionByName(state)
+        marked = previous_in_order(
+            both, ["value_hash"], ["landed_at", "envelope_id"], ["landed_at"], F.to_date("landed_at")
+        ).persist()
+        try:
+            window_s = int(DEDUP_WINDOW.total_seconds())
+            window = F.expr(f"INTERVAL {window_s} SECONDS")
+            kept = marked.where(~F.col("_state")).where(
+                F.col("prev_landed_at").isNull()
+                | (F.col("landed_at") > F.col("prev_landed_at") + window)
+            )
+            _write_batch(kept.select("envelope_id", "landed_at", "object_name"), f"{work_dir}/out", batch_id)
+            # Keep, per payload, its last landing while it can still repeat within the window.
+            newest = marked.agg(F.max("landed_at")).first()[0]
+            last = marked.groupBy("value_hash").agg(
+                F.max(F.struct("landed_at", "envelope_id")).alias("l")
+            ).select("value_hash", "l.landed_at", "l.envelope_id")
+            if newest is not None:
+                last = last.where(F.col("landed_at") >= F.lit(newest) - window)
+            _write_batch(last, f"{work_dir}/state", batch_id)
+        finally:
+            marked.unpersist()
+
+    return write
 
 
 def start_dedupe(envelopes: DataFrame, work_dir: str):
-    """Start the repeat filter over a stream of envelopes; kept rows go to ``work_dir/out``."""
+    """Start the repeat filter over a stream of envelopes; kept rows go to ``work_dir/out``.
+
+    An envelope is kept unless an earlier envelope with the same value landed
+    at most 24 hours before it.  The state holds each payload's last landing
+    and forgets it once newer landings are more than 24 hours ahead, so it
+    stays bounded by the payloads of the last day.
+    """
     return (
-        dedupe_envelope_stream(envelopes)
-        .writeStream.format("parquet")
+        envelopes.writeStream.foreachBatch(_dedupe_writer(work_dir))
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
-        .start(f"{work_dir}/out")
+        .start()
     )
 
 
@@ -328,50 +371,65 @@ def stream_latest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- move alerts -------------------------------------------------------------------------
 
+ALERT_STATE = "foreign_currency string, landed_at timestamp, envelope_id bigint, exchange_rate double"
 
-def _alert_group(key, pdfs, state):
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["landed_at", "envelope_id"])
-    prev_id, prev_rate = (state.get[0], state.get[1]) if state.exists else (None, None)
-    out = []
-    for row in pdf.itertuples(index=False):
-        if prev_rate is not None and prev_rate != 0:
-            pct = (row.exchange_rate / prev_rate - 1) * 100
-            if abs(pct) >= MOVE_ALERT_PCT:
-                out.append((row.envelope_id, key[0], prev_id, prev_rate, row.exchange_rate, pct))
-        prev_id, prev_rate = row.envelope_id, row.exchange_rate
-    if prev_id is not None:
-        state.update((int(prev_id), float(prev_rate)))
-    yield pd.DataFrame(
-        out,
-        columns=["envelope_id", "foreign_currency", "prev_envelope_id", "prev_rate", "exchange_rate", "pct_change"],
-    )
 
+def _alerts_writer(work_dir: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        classified = env_ops.classify_envelopes(batch)
+        rows = env_ops.explode_rates(classified, ["envelope_id", "landed_at"]).select(
+            F.col("code").alias("foreign_currency"), "landed_at", "envelope_id",
+            F.col("rate").alias("exchange_rate"), F.lit(False).alias("_state"),
+        )
+        state = read_state_before(spark, f"{work_dir}/state", batch_id, ALERT_STATE).withColumn(
+            "_state", F.lit(True)
+        )
+        both = rows.unionByName(state)
+        marked = previous_in_order(
+            both, ["foreign_currency"], ["landed_at", "envelope_id"],
+            ["envelope_id", "exchange_rate"], F.to_date("landed_at"),
+        ).persist()
+        try:
+            pct = (F.col("exchange_rate") / F.col("prev_exchange_rate") - 1) * 100
+            alerts = marked.where(
+                ~F.col("_state")
+                & F.col("prev_exchange_rate").isNotNull()
+                & (F.col("prev_exchange_rate") != 0)
+                & (F.abs(pct) >= MOVE_ALERT_PCT)
+            ).select(
+                "envelope_id", "foreign_currency",
+                F.col("prev_envelope_id").alias("prev_envelope_id"),
+                F.col("prev_exchange_rate").alias("prev_rate"),
+                "exchange_rate", pct.alias("pct_change"),
+            )
+            _write_batch(alerts, f"{work_dir}/out", batch_id)
+            last = marked.groupBy("foreign_currency").agg(
+                F.max(F.struct("landed_at", "envelope_id", "exchange_rate")).alias("l")
+            ).select("foreign_currency", "l.landed_at", "l.envelope_id", "l.exchange_rate")
+            _write_batch(last, f"{work_dir}/state", batch_id)
+        finally:
+            marked.unpersist()
 
-def rate_move_alerts(envelopes: DataFrame) -> DataFrame:
-    """Alerts for rates moving by ``MOVE_ALERT_PCT`` or more from the previous landed rate."""
-    classified = env_ops.classify_envelopes(envelopes)
-    rows = env_ops.explode_rates(classified, ["envelope_id", "landed_at"]).select(
-        "envelope_id", "landed_at", F.col("code").alias("foreign_currency"),
-        F.col("rate").alias("exchange_rate"),
-    )
-    return rows.groupBy("foreign_currency").applyInPandasWithState(
-        _alert_group,
-        "envelope_id long, foreign_currency string, prev_envelope_id long, prev_rate double, "
-        "exchange_rate double, pct_change double",
-        "prev_envelope_id long, prev_rate double",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    return write
 
 
 def start_move_alerts(envelopes: DataFrame, work_dir: str):
-    """Start the move alerts over a stream of envelopes; alerts go to ``work_dir/out``."""
+    """Start the move alerts over a stream of envelopes; alerts go to ``work_dir/out``.
+
+    The state is the last landed rate of each currency (one row per currency).
+    """
     return (
-        rate_move_alerts(envelopes)
-        .writeStream.format("parquet")
+        envelopes.writeStream.foreachBatch(_alerts_writer(work_dir))
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
-        .start(f"{work_dir}/out")
+        .start()
+    )
+
+
+def move_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{work_dir}/out").select(
+        "envelope_id", "foreign_currency", "prev_envelope_id", "prev_rate", "exchange_rate", "pct_change"
     )
 
 
@@ -381,4 +439,4 @@ def stream_rate_move_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "move-alerts")
     stream = landing_stream(spark, tables_dir, "rate_envelopes", schemas.RATE_ENVELOPES)
     _run(start_move_alerts(stream, work))
-    return spark.read.parquet(f"{work}/out")
+    return move_alerts(spark, work)

@@ -3,7 +3,6 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from fxlake.functions import (
     http_date_to_date,

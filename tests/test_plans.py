@@ -1,7 +1,5 @@
 """Physical plans: pruning, pushdown, broadcast joins, no Python in the JVM-only paths."""
 
-import datetime as dt
-import os
 
 from fxlake import schemas
 from fxlake.plans import analytics, reports

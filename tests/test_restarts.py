@@ -85,3 +85,16 @@ def test_invalid_names_document_keeps_dimension(spark, sf001, workdir):
         raised = True
     assert raised
     assert read_versioned_table(spark, root, schemas.CURRENCIES).count() == n > 0
+
+
+def test_move_alerts_restart(spark, sf001, workdir):
+    src, second, landing = _split_landing(spark, sf001, workdir, "rate_envelopes", "landed_at")
+    stream = lambda: landing_stream(spark, landing, "rate_envelopes", schemas.RATE_ENVELOPES)
+    work = f"{workdir}/alerts"
+    jobs.start_move_alerts(stream(), work).awaitTermination()
+    second.write.mode("append").parquet(f"{landing}/rate_envelopes.parquet")
+    jobs.start_move_alerts(stream(), work).awaitTermination()
+    jobs.start_move_alerts(stream(), work).awaitTermination()
+    got = sorted(tuple(r) for r in jobs.move_alerts(spark, work).collect())
+    want = sorted(tuple(r) for r in jobs.stream_rate_move_alerts(spark, sf001).collect())
+    assert got == want and len(got) > 0
