@@ -43,6 +43,7 @@ from fxlake.plans.loads import RunClock
 from fxlake.session import configure, new_work_dir
 from fxlake.sinks.tables import read_versioned_table, replace_table
 from fxlake.sources.stream import landing_stream
+from fxlake.sources.tables import spread_rows
 
 #: Window of the repeat check of ``stream_dedupe_envelopes``.
 DEDUP_WINDOW = dt.timedelta(hours=24)
@@ -317,7 +318,7 @@ def newest_per_currency(rows: DataFrame) -> DataFrame:
 def _latest_rates_writer(table_root: str, quarantine_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        classified = env_ops.classify_envelopes(batch)
+        classified = env_ops.classify_envelopes(spread_rows(batch))
         env_ops.rejected_envelopes(classified).write.mode("overwrite").parquet(
             f"{quarantine_dir}/batch_id={batch_id}"
         )
@@ -377,7 +378,7 @@ ALERT_STATE = "foreign_currency string, landed_at timestamp, envelope_id bigint,
 def _alerts_writer(work_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        classified = env_ops.classify_envelopes(batch)
+        classified = env_ops.classify_envelopes(spread_rows(batch))
         rows = env_ops.explode_rates(classified, ["envelope_id", "landed_at"]).select(
             F.col("code").alias("foreign_currency"), "landed_at", "envelope_id",
             F.col("rate").alias("exchange_rate"), F.lit(False).alias("_state"),
