@@ -197,6 +197,31 @@ def history_range_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected payloads per landing table, reason and landing month.
+
+    The same classification as the loaders, so the counts are what the daily,
+    history and names loads set aside (names: documents that would not load).
+    """
+    env = env_ops.classify_envelopes(_p(spark, tables_dir, "rate_envelopes")).where(
+        F.col("status") == "rejected"
+    ).select(F.lit("rate_envelopes").alias("source"), "landed_at", "reason")
+    hist = hist_ops.classify_history(_p(spark, tables_dir, "history_payloads")).where(
+        F.col("status") == "rejected"
+    ).select(F.lit("history_payloads").alias("source"), "landed_at", "reason")
+    names = name_ops.classify_names(_p(spark, tables_dir, "name_payloads")).where(
+        ~F.col("accepted")
+    ).select(
+        F.lit("name_payloads").alias("source"),
+        "landed_at",
+        F.regexp_replace("reason", ":.*$", "").alias("reason"),
+    )
+    rejects = env.unionByName(hist).unionByName(names)
+    return rejects.groupBy(
+        "source", "reason", F.trunc(F.to_date("landed_at"), "month").alias("landed_month")
+    ).agg(F.count(F.lit(1)).alias("n_rejected"))
+
+
 # --- currency-detail snapshots -------------------------------------------------
 
 

@@ -397,3 +397,14 @@ def test_history_range_mismatch_against_python(spark, tables_dir):
         want[r.payload_id] = (r.range_id, len(req), len(got_days), len(got_days - req), len(req - got_days))
     got = {r.payload_id: tuple(r)[1:] for r in payload_checks.history_range_mismatch(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_quarantine_summary_counts(spark, tables_dir):
+    got = {(r.source, r.reason, r.landed_month): r.n_rejected
+           for r in payload_checks.quarantine_summary(spark, tables_dir).collect()}
+    env = pd.read_parquet(f"{tables_dir}/rate_envelopes.parquet")
+    n_env = sum(py_envelope(v)[0] == "rejected" for v in env.value)
+    hist = pd.read_parquet(f"{tables_dir}/history_payloads.parquet")
+    n_hist = sum(py_history(v)[1] == "rejected" for v in hist.value)
+    assert sum(n for (src, _, _), n in got.items() if src == "rate_envelopes") == n_env
+    assert sum(n for (src, _, _), n in got.items() if src == "history_payloads") == n_hist
