@@ -39,6 +39,7 @@ from fxlake.session import configure, new_work_dir
 from fxlake.sinks import archive
 from fxlake.sinks.tables import (
     append_table,
+    current_version,
     overwrite_partitions,
     read_versioned_table,
     replace_table,
@@ -227,13 +228,16 @@ def merge_daily_into_rates(
     table_root: str,
     quarantine_root: str,
     run: RunClock | None = None,
+    base_rates: DataFrame | None = None,
 ) -> str:
     """Upsert the envelopes' rows into the deduplicated rate table at ``table_root``.
 
     Only the currency months that the new rows touch are read and rewritten
     (partition pruning on read, dynamic partition overwrite on write); the
-    rest of the table is left as it is.  The envelopes are classified once
-    and cached for the quarantine and the merge.
+    rest of the table is left as it is.  When the table does not exist yet it
+    is created in the same pass from ``base_rates`` (a rate table, reduced to
+    one row per key) merged with the new rows.  The envelopes are classified
+    once and cached for the quarantine and the merge.
     """
     run = run or RunClock.now()
     spark = envelopes.sparkSession
@@ -243,6 +247,12 @@ def merge_daily_into_rates(
         new_rows = env_ops.envelope_rate_rows(
             classified, run.run_date, run.clock, keep=["envelope_id", "landed_at"]
         )
+        if current_version(spark, table_root) is None:
+            base = base_rates if base_rates is not None else spark.createDataFrame([], schemas.RATES)
+            merged = _merge_rows(latest_per_key(base, positive_only=False), new_rows)
+            return replace_table(
+                _with_month(_rates(merged)), table_root, MERGED_PARTITION, MERGED_CLUSTER
+            )
         months = broadcast_if_small(
             new_rows.select(F.trunc("currency_date", "month").alias("currency_month")).distinct()
         )
@@ -390,10 +400,14 @@ def run_load_currency_details(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_merge_daily_into_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the deduplicated rate table from the rate table, then merge the landed envelopes."""
+    """Merge the landed envelopes into the deduplicated form of the rate table."""
     table, quarantine = _work(spark, "merge")
-    build_merged_table(read_table(spark, tables_dir, "fx_rates"), table)
-    merge_daily_into_rates(read_payload_table(spark, tables_dir, "rate_envelopes"), table, quarantine)
+    merge_daily_into_rates(
+        read_payload_table(spark, tables_dir, "rate_envelopes"),
+        table,
+        quarantine,
+        base_rates=read_table(spark, tables_dir, "fx_rates"),
+    )
     return read_merged_table(spark, table)
 
 

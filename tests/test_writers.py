@@ -126,3 +126,27 @@ def test_stream_latest_rates_match_batch(spark, sf001):
     best = rows.groupBy("code").agg(F.max(F.struct("header_ts", "landed_at", "envelope_id", "rate")).alias("b"))
     want = {r.code: (r.b.envelope_id, r.b.rate) for r in best.collect()}
     assert got == want
+
+
+def test_merge_paths_agree_with_python(spark, sf001, workdir):
+    from fxlake.plans import loads
+
+    env = read_table(spark, sf001, "rate_envelopes")
+    fx = read_table(spark, sf001, "fx_rates")
+    one = f"{workdir}/one"
+    loads.merge_daily_into_rates(env, one, f"{workdir}/q1", RUN, base_rates=fx)
+    two = f"{workdir}/two"
+    loads.build_merged_table(fx, two)
+    loads.merge_daily_into_rates(env, two, f"{workdir}/q2", RUN)
+    a, b = loads.read_merged_table(spark, one), loads.read_merged_table(spark, two)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+    new = envelope_rate_rows(classify_envelopes(env), RUN.run_date, RUN.clock, keep=["envelope_id", "landed_at"]).toPandas()
+    old = fx.where("currency_date IS NOT NULL AND exchange_rate IS NOT NULL").toPandas()
+    key = ["base_currency", "foreign_currency", "currency_date"]
+    old = old.sort_values(["fetch_timestamp", "ingest_date", "exchange_rate", "uuid"]).groupby(key).tail(1)
+    new = new.sort_values(["landed_at", "envelope_id"]).groupby(key).tail(1)
+    want = {tuple(r[k] for k in key): r["exchange_rate"] for _, r in old.iterrows()}
+    want.update({tuple(r[k] for k in key): r["exchange_rate"] for _, r in new.iterrows()})
+    got = {(r.base_currency, r.foreign_currency, r.currency_date): r.exchange_rate for r in a.collect()}
+    assert got == want
