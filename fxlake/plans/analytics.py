@@ -2,7 +2,7 @@
 
 Most queries start from *observations* - one current rate per base, foreign
 currency and date (see :mod:`fxlake.operators.observations`).  Where a query's
-result can be stated in SQL, the reference statement (DuckDB dialect, tables
+result can be stated in SQL, an equivalent statement (DuckDB dialect, tables
 registered as views under their names) sits beside it and the tests compare
 the two.
 """

@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL (DuckDB) on the sf0.01 and odd tables."""
+"""Queries compared with equivalent SQL statements (DuckDB) on the sf0.01 and odd tables."""
 
 import math
 import os
