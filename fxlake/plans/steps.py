@@ -101,9 +101,10 @@ def derive_currency_date(spark, tables_dir):
     return d.select("envelope_id", "last_updated_at", http_date_to_date("last_updated_at").alias("currency_date"))
 
 
-def _daily_rows(spark, tables_dir, run: RunClock | None = None) -> DataFrame:
+def _daily_rows(spark, tables_dir) -> DataFrame:
+    run = RunClock.now()
     c = env_ops.classify_envelopes(_p(spark, tables_dir, "rate_envelopes"))
-    return env_ops.envelope_rate_rows(c, *(run and (run.run_date, run.clock) or ()), keep=["envelope_id"])
+    return env_ops.envelope_rate_rows(c, run.run_date, run.clock, keep=["envelope_id"])
 
 
 def derive_rate_key(spark, tables_dir):
