@@ -23,6 +23,20 @@ from fxlake.session import configure
 from fxlake.sources.tables import read_payload_table, read_table
 
 
+#: Envelopes landed more than a day after the date in their header.
+LATE_LANDED_ENVELOPES_SQL = r"""
+WITH h AS (
+  SELECT envelope_id, landed_at,
+         CAST(try_strptime(regexp_extract(json_extract_string(value, '$.meta.last_updated_at'),
+           '^(?:mon|tue|wed|thu|fri|sat|sun), (\d{1,2} [a-z]{3} \d{4} \d{1,2}:\d{1,2}:\d{1,2}) (?:gmt|utc)$',
+           1, 'i'), '%d %b %Y %H:%M:%S') AS DATE) AS header_date
+  FROM rate_envelopes
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.meta') = 'OBJECT'
+    AND json_type(value, '$.meta.last_updated_at') = 'VARCHAR')
+SELECT envelope_id, header_date, landed_at, CAST(CAST(landed_at AS DATE) - header_date AS INTEGER) AS days_late
+FROM h WHERE header_date IS NOT NULL AND CAST(landed_at AS DATE) - header_date > 1
+"""
+
 #: Payloads landed more than once (exact value; blank values ignored).
 DUPLICATE_ENVELOPES_SQL = """
 SELECT arg_min(envelope_id, (landed_at, envelope_id)) AS first_envelope_id, count(*) AS n_copies,

@@ -54,6 +54,7 @@ CASES = {
     "parse_response_dates": (responses.parse_response_dates, responses.PARSE_RESPONSE_DATES_SQL),
     "response_status_summary": (responses.response_status_summary, responses.RESPONSE_STATUS_SUMMARY_SQL),
     "duplicate_envelopes": (payload_checks.duplicate_envelopes, payload_checks.DUPLICATE_ENVELOPES_SQL),
+    "late_landed_envelopes": (payload_checks.late_landed_envelopes, payload_checks.LATE_LANDED_ENVELOPES_SQL),
 }
 
 
