@@ -408,3 +408,41 @@ def test_quarantine_summary_counts(spark, tables_dir):
     n_hist = sum(py_history(v)[1] == "rejected" for v in hist.value)
     assert sum(n for (src, _, _), n in got.items() if src == "rate_envelopes") == n_env
     assert sum(n for (src, _, _), n in got.items() if src == "history_payloads") == n_hist
+
+
+ATTRS = ["symbol", "name", "symbol_native", "decimal_digits", "rounding", "code", "name_plural"]
+
+
+def py_names_doc(value):
+    """The entries of an accepted currency-detail document, or None."""
+    try:
+        obj = json.loads(value)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict) or not isinstance(obj.get("data"), dict):
+        return None
+    entries = obj["data"]
+    if not all(isinstance(e, dict) and all(a in e for a in ATTRS) for e in entries.values()):
+        return None
+    return {k: tuple(e[a] for a in ATTRS) for k, e in entries.items()}
+
+
+def test_currency_detail_changes_against_python(spark, tables_dir):
+    docs = pd.read_parquet(f"{tables_dir}/name_payloads.parquet").sort_values(["landed_at", "payload_id"])
+    want, prev = set(), None
+    for r in docs.itertuples():
+        cur = py_names_doc(r.value)
+        if cur is None:
+            continue
+        if prev is not None:
+            for k in cur.keys() - prev.keys():
+                want.add((r.payload_id, k, "added"))
+            for k in prev.keys() - cur.keys():
+                want.add((r.payload_id, k, "removed"))
+            for k in cur.keys() & prev.keys():
+                if cur[k] != prev[k]:
+                    want.add((r.payload_id, k, "changed"))
+        prev = cur
+    got = {(r.payload_id, r.currency_code, r.change)
+           for r in payload_checks.currency_detail_changes(spark, tables_dir).collect()}
+    assert got == want
