@@ -446,3 +446,17 @@ def test_currency_detail_changes_against_python(spark, tables_dir):
     got = {(r.payload_id, r.currency_code, r.change)
            for r in payload_checks.currency_detail_changes(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_validate_name_payloads_against_python(spark, tables_dir):
+    got = {r.payload_id: (r.status, r.n_entries)
+           for r in payload_checks.validate_name_payloads(spark, tables_dir).collect()}
+    for r in pd.read_parquet(f"{tables_dir}/name_payloads.parquet").itertuples():
+        try:
+            obj = json.loads(r.value)
+        except ValueError:
+            obj = None
+        data = obj.get("data") if isinstance(obj, dict) else None
+        n = len(data) if isinstance(data, dict) else 0
+        status = "accepted" if py_names_doc(r.value) is not None else "rejected"
+        assert got[r.payload_id] == (status, n), r.payload_id
