@@ -460,3 +460,30 @@ def test_validate_name_payloads_against_python(spark, tables_dir):
         n = len(data) if isinstance(data, dict) else 0
         status = "accepted" if py_names_doc(r.value) is not None else "rejected"
         assert got[r.payload_id] == (status, n), r.payload_id
+
+
+def test_scd2_against_python(spark, tables_dir):
+    docs = pd.read_parquet(f"{tables_dir}/name_payloads.parquet").sort_values(["landed_at", "payload_id"])
+    open_versions, closed = {}, []
+    for r in docs.itertuples():
+        entries = py_names_doc(r.value)
+        if entries is None:
+            continue
+        t = r.landed_at.to_pydatetime().replace(tzinfo=None)
+        for code in list(open_versions):
+            if code not in entries or entries[code] != open_versions[code][0]:
+                attrs, start = open_versions.pop(code)
+                closed.append((code, attrs, start, t))
+        for code, attrs in entries.items():
+            if code not in open_versions:
+                open_versions[code] = (attrs, t)
+    want = {(c, a, s, e) for c, a, s, e in closed}
+    want |= {(c, a, s, None) for c, (a, s) in open_versions.items()}
+    got = set()
+    for r in payload_checks.scd2_currency_details(spark, tables_dir).collect():
+        attrs = tuple(getattr(r, a) for a in ATTRS)
+        vf = r.valid_from.replace(tzinfo=None)
+        vt = r.valid_to.replace(tzinfo=None) if r.valid_to is not None else None
+        assert r.is_current == (vt is None)
+        got.add((r.currency_code, attrs, vf, vt))
+    assert got == want
