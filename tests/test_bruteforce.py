@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fxlake.operators.envelopes import classify_envelopes
+from fxlake.operators.envelopes import classify_envelopes, envelope_rate_rows
 from fxlake.operators.history import classify_history
 from fxlake.plans import analytics, payload_checks, responses
 
@@ -487,3 +487,31 @@ def test_scd2_against_python(spark, tables_dir):
         assert r.is_current == (vt is None)
         got.add((r.currency_code, attrs, vf, vt))
     assert got == want
+
+
+def test_rates_per_header_date_against_python(spark, tables_dir):
+    per_day = defaultdict(list)
+    for r in pd.read_parquet(f"{tables_dir}/rate_envelopes.parquet").itertuples():
+        status, _ = py_envelope(r.value)
+        if status != "loaded":
+            continue
+        obj = json.loads(r.value)
+        per_day[py_header(obj["meta"]["last_updated_at"])].append(set(obj["data"]))
+    want = {d: (len(envs), len(set().union(*envs)), min(map(len, envs)), max(map(len, envs)))
+            for d, envs in per_day.items()}
+    got = {r.currency_date: tuple(r)[1:] for r in payload_checks.rates_per_header_date(spark, tables_dir).collect()}
+    assert got == want
+
+
+def test_replay_equals_load_of_last_daily_copies(spark, tables_dir):
+    from fxlake.plans import loads
+
+    replay = loads.run_replay_archive(spark, tables_dir).drop("fetch_timestamp", "ingest_date")
+    env = spark.read.parquet(f"{tables_dir}/rate_envelopes.parquet")
+    day = F.to_date("landed_at")
+    last = env.groupBy(day.alias("d")).agg(F.max(F.struct("landed_at", "envelope_id", "value")).alias("b")).select(
+        F.col("b.envelope_id").alias("envelope_id"), F.lit("x").alias("object_name"),
+        F.col("b.landed_at").alias("landed_at"), F.col("b.value").alias("value"),
+    )
+    want = envelope_rate_rows(classify_envelopes(last)).drop("fetch_timestamp", "ingest_date")
+    assert replay.exceptAll(want).count() == 0 and want.exceptAll(replay).count() == 0
