@@ -515,3 +515,65 @@ def test_replay_equals_load_of_last_daily_copies(spark, tables_dir):
     )
     want = envelope_rate_rows(classify_envelopes(last)).drop("fetch_timestamp", "ingest_date")
     assert replay.exceptAll(want).count() == 0 and want.exceptAll(replay).count() == 0
+
+
+def test_backfill_history_against_python(spark, tables_dir):
+    from fxlake.plans import loads
+
+    ranges = pd.read_parquet(f"{tables_dir}/backfill_ranges.parquet").drop_duplicates(
+        ["range_id", "base_currency", "start_date", "end_date"])
+    requested = set()
+    for r in ranges.itertuples():
+        if not pd.isna(r.end_date) and r.start_date <= r.end_date:
+            requested |= {(r.range_id, d) for d in pd.date_range(r.start_date, r.end_date).date}
+    best = {}
+    for r in pd.read_parquet(f"{tables_dir}/rate_responses.parquet").itertuples():
+        if r.feed != "historical" or r.status_code != 200 or (r.range_id, r.request_date) not in requested:
+            continue
+        try:
+            body = json.loads(r.value)
+        except ValueError:
+            continue
+        data = body.get("data") if isinstance(body, dict) else None
+        if not isinstance(data, dict):
+            continue
+        days = [v for k, v in data.items() if _key_date(k) == r.request_date]
+        if not days or not all(isinstance(v, dict) for v in days) or not all(is_number(x) for x in days[-1].values()):
+            continue
+        key = (r.range_id, r.request_date)
+        if key not in best or (r.captured_at, r.response_id) > best[key][0]:
+            best[key] = ((r.captured_at, r.response_id), days[-1])
+    want = set()
+    for (rid, d), ((_, resp_id), rates) in best.items():
+        for code, rate in rates.items():
+            want.add((rid, resp_id, f"{code}/{d.isoformat()}", d, "INR", code, round(rate, 6)))
+    got = {tuple(r) for r in loads.run_backfill_history(spark, tables_dir).collect()}
+    assert got == want
+
+
+def test_reconcile_against_python(spark, tables_dir):
+    env_side = {}
+    for r in pd.read_parquet(f"{tables_dir}/rate_envelopes.parquet").itertuples():
+        if py_envelope(r.value)[0] != "loaded":
+            continue
+        obj = json.loads(r.value)
+        d = py_header(obj["meta"]["last_updated_at"])
+        for code, rate in obj["data"].items():
+            key = (code, d)
+            if key not in env_side or (r.landed_at, r.envelope_id) > env_side[key][0]:
+                env_side[key] = ((r.landed_at, r.envelope_id), round(rate, 6))
+    fx = pd.read_parquet(f"{tables_dir}/fx_rates.parquet")
+    fx = fx[(fx.base_currency == "INR") & fx.currency_date.notna() & fx.exchange_rate.notna()]
+    fx = fx.sort_values(["fetch_timestamp", "ingest_date", "exchange_rate"]).groupby(
+        ["foreign_currency", "currency_date"]).tail(1)
+    table_side = {(r.foreign_currency, r.currency_date): r.exchange_rate for r in fx.itertuples()}
+    want = {}
+    for key in env_side.keys() | table_side.keys():
+        e = env_side[key][1] if key in env_side else None
+        t = table_side.get(key)
+        status = ("table_only" if e is None else "envelope_only" if t is None
+                  else "both_equal" if e == t else "both_differ")
+        want[key] = (status, e, t)
+    got = {(r.foreign_currency, r.currency_date): (r.status, r.envelope_rate, r.table_rate)
+           for r in payload_checks.reconcile_daily_with_table(spark, tables_dir).collect()}
+    assert got == want
