@@ -577,3 +577,28 @@ def test_reconcile_against_python(spark, tables_dir):
     got = {(r.foreign_currency, r.currency_date): (r.status, r.envelope_rate, r.table_rate)
            for r in payload_checks.reconcile_daily_with_table(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_landed_payloads_content(spark, tables_dir):
+    from fxlake.plans import loads
+
+    resp = pd.read_parquet(f"{tables_dir}/rate_responses.parquet")
+    got = {r.feed: r for r in loads.run_land_latest_payloads(spark, tables_dir).collect()}
+    for feed in ("currencies", "latest"):
+        rows = resp[resp.feed == feed]
+        if rows.empty:
+            assert feed not in got
+            continue
+        best = max(rows.itertuples(), key=lambda r: (r.captured_at, r.response_id))
+        assert got[feed].response_id == best.response_id
+        if feed == "currencies":
+            assert got[feed].value == best.value
+        else:
+            try:
+                body = json.loads(best.value)
+            except ValueError:
+                body = {}
+            data = body.get("data", {}) if isinstance(body, dict) else {}
+            assert json.loads(got[feed].value) == {
+                "meta": {"last_updated_at": best.date_header}, "data": data
+            }
