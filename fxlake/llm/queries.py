@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm import quality, sharding
+from fxlake.llm import (
+    decontamination,
+    ngram_join,
+    packing,
+    personal_data,
+    quality,
+    sharding,
+    token_archive,
+    toxicity,
+    vector_links,
+    web_archive,
+)
 from fxlake.llm.tables import in_sample, read
+from fxlake.session import new_work_dir
 
 #: About how many labelled documents a classifier is fitted on.
 TRAINING_ROWS = 20_000
@@ -44,3 +58,72 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = quality.text_statistics(documents.select("doc_id", "text"), "text").withColumn("score", model.score())
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def archive_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents encoded, written as compressed token files, and read back from them."""
+    manifest = token_archive.write_tokens(
+        read(spark, tables_dir, "documents"), "doc_id", "text", new_work_dir(spark, "tokens"),
+        tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return token_archive.read_tokens(manifest, "doc_id").select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents cut and packed into sequences of 2,048 tokens."""
+    return packing.pack_documents(
+        read(spark, tables_dir, "documents"), "doc_id", "text", tokenizer_file("byte_bpe_50k.json"), 0, 2048)
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the pattern spans, and all spans."""
+    found = read(spark, tables_dir, "documents").select(
+        "doc_id", personal_data.personal_data()(F.col("text")).alias("found"))
+    listed = lambda spans: F.concat_ws(",", F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+    count = lambda kind: F.size(F.filter("found.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, personal_data.KINDS),
+        F.sha2(listed(F.col("found.base")), 256).alias("base_sha256"), listed(F.col("found.spans")).alias("spans"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of every document, with the held-out third marked."""
+    documents = read(spark, tables_dir, "documents")
+    entries = toxicity.learn_lexicon(
+        training_documents(documents, read(spark, tables_dir, "labels"), "toxic"), "text", "label")
+    scored = documents.select("doc_id", toxicity.toxicity(entries)(F.col("text")).alias("score"))
+    return scored.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document and benchmark item that share a passage, with its place and agreement."""
+    overlaps = decontamination.benchmark_overlaps(
+        read(spark, tables_dir, "benchmark"), "item_id", "text", F.col("text"))
+    return read(spark, tables_dir, "documents").select("doc_id", F.explode(overlaps).alias("o")).select("doc_id", "o.*")
+
+
+def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of alike documents that each document belongs to, and its number of links."""
+    return ngram_join.similar_documents(read(spark, tables_dir, "documents"), "doc_id", "text")
+
+
+def link_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links among near-duplicate embeddings of one label, and the vector that is kept for each group."""
+    linked = vector_links.similar_vectors(read(spark, tables_dir, "embeddings"), "vec_id", "embedding", "label")
+    return linked.select("vec_id", "n_links", F.col("class_id").alias("component_id"),
+                         (F.col("vec_id") == F.col("class_id")).alias("kept"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to packaged web archives and read back from them."""
+    packages = web_archive.write_packages(
+        read(spark, tables_dir, "pages"), "page_id", "url", "html", new_work_dir(spark, "pages"))
+    return web_archive.read_packages(packages).select(
+        F.col("page").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
