@@ -19,7 +19,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the documents that the rule ensemble scores 0.5 or more."""
     model = learn_quality(docs, read(spark, sf_dir, "labels"))
     rows = docs.select(F.struct("*").alias("_row"), F.col("text").alias("_text"))
-    return quality.text_statistics(rows, "_text").where(model.score() >= 0.5).select("_row.*")
+    # Exploding the decision keeps the optimizer from moving it below the statistics, which
+    # would compute them again for every rule.
+    decided = quality.text_statistics(rows, "_text").select(
+        "_row", F.explode(F.when(model.score() >= 0.5, F.array(F.lit(True)))))
+    return decided.select("_row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
