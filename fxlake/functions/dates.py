@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 #: Weekday, then day, month, year and time as written, then GMT or UTC.
 HTTP_DATE_PATTERN = (
     r"(?i)^(?:mon|tue|wed|thu|fri|sat|sun), "
-    r"(\d{1,2} [a-z]{3} \d{4} \d{1,2}:\d{1,2}:\d{1,2}) (?:gmt|utc)$"
+    r"(\d{1,2} [a-z]{3} \d{4} \d{1,2}:\d{1,2}:\d{1,2}) (?:gmt|utc)\z"
 )
 #: Parse pattern for the extracted day, month, year and time.
 HTTP_DATE_BODY_FORMAT = "d MMM yyyy H:m:s"
 
 #: History payload date keys: year, month and day, month and day unpadded or padded.
-DATE_KEY_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}$"
+DATE_KEY_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -16,11 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.operators.joins import broadcast_if_small
-
-#: Safety bound on rounds; a graph of n nodes converges in fewer than n rounds.
-MAX_ROUNDS = 10_000
-
 
 def conversion_edges(rates: DataFrame) -> DataFrame:
     """Distinct undirected links ``src, dst`` (both directions) from rows with a positive rate."""
@@ -50,9 +45,9 @@ def connected_components(rates: DataFrame) -> DataFrame:
     Min-label propagation: every node starts with its own code as label and
     repeatedly takes the smallest label among itself and its neighbours.
     """
-    edges = broadcast_if_small(conversion_edges(rates).checkpoint())
+    edges = conversion_edges(rates).checkpoint()
     labels = currency_nodes(rates).select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         offers = (
             edges.join(labels, edges.src == labels.node)
             .groupBy(F.col("dst").alias("node"))
@@ -78,12 +73,12 @@ def connected_components(rates: DataFrame) -> DataFrame:
 
 def reachability(rates: DataFrame, source: str = "INR") -> DataFrame:
     """``currency, hops``: fewest links from ``source`` to each reachable currency (BFS)."""
-    edges = broadcast_if_small(conversion_edges(rates).checkpoint())
+    edges = conversion_edges(rates).checkpoint()
     nodes = currency_nodes(rates)
     frontier = nodes.where(F.col("node") == source).select("node").checkpoint()
     visited = frontier.select("node", F.lit(0).alias("hops")).checkpoint()
     hops = 0
-    while frontier.limit(1).count() > 0 and hops < MAX_ROUNDS:
+    while frontier.limit(1).count() > 0:
         hops += 1
         nxt = (
             edges.join(frontier, edges.src == frontier.node)

@@ -48,7 +48,7 @@ def classify_names(payloads: DataFrame, value_col: str = "value") -> DataFrame:
             F.size("_bad_codes") > 0,
             F.concat(
                 F.lit("entries lacking an attribute: "),
-                F.array_join(F.slice(F.array_sort("_bad_codes"), 1, 5), ", "),
+                F.array_join(F.array_sort("_bad_codes"), ", "),
             ),
         )
     )

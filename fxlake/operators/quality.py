@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxlake.operators.joins import broadcast_if_small
 
 
 def dimension_key_issues(currencies: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def unmatched_currency_codes(rates: DataFrame, currencies: DataFrame) -> DataFra
         F.min("currency_date").alias("first_date"),
         F.max("currency_date").alias("last_date"),
     )
-    codes = broadcast_if_small(currencies.select("currency_code").distinct())
+    codes = currencies.select("currency_code").distinct()
     return per_code.join(
         codes, per_code.foreign_currency == codes.currency_code, "left_anti"
     )
@@ -43,7 +42,7 @@ def unmatched_currency_codes(rates: DataFrame, currencies: DataFrame) -> DataFra
 
 def orphan_dimension_codes(rates: DataFrame, currencies: DataFrame) -> DataFrame:
     """Dimension rows whose code never occurs as a foreign currency (exact comparison)."""
-    used = broadcast_if_small(rates.select("foreign_currency").distinct())
+    used = rates.select("foreign_currency").distinct()
     return currencies.join(used, currencies.currency_code == used.foreign_currency, "left_anti")
 
 
@@ -166,7 +165,6 @@ def base_currency_activity(rates: DataFrame) -> DataFrame:
 def enrich_with_names(obs: DataFrame, currencies: DataFrame) -> DataFrame:
     """Observations with the currency name attached; codes without a dimension row keep a null name."""
     names = currencies.groupBy("currency_code").agg(F.min("name").alias("name"))
-    names = broadcast_if_small(names)
     joined = obs.join(names, obs.foreign_currency == names.currency_code, "left")
     return joined.select(
         "base_currency", "foreign_currency", "currency_date", "exchange_rate", "name",

@@ -50,11 +50,16 @@ def heavy_hitters(rates: DataFrame, min_share: float = 0.05) -> DataFrame:
     )
 
 
-def sample_per_currency(rates: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+def sample_per_currency(
+    rates: DataFrame, row_id: list[str], fraction: float = 0.01, seed: int = 7
+) -> DataFrame:
     """Bernoulli sample: each row is kept independently with probability ``fraction``.
 
     Independent draws give every foreign currency (stratum) a sample of about
-    ``fraction`` of its rows, without a shuffle.  The same seed and the same
-    input files give the same sample.
+    ``fraction`` of its rows, without a shuffle.  A draw depends on the seed and
+    the row's identity (``row_id``, dropped from the result) alone, so the sample
+    does not change with the partitions.
     """
-    return rates.where(F.rand(seed) < fraction)
+    steps = 1_000_000_000
+    draw = F.pmod(F.xxhash64(F.lit(seed), *row_id), F.lit(steps))
+    return rates.where(draw < int(fraction * steps)).drop(*row_id)

@@ -12,11 +12,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxlake.operators import crossrates, graph, models, quality, series, sketches
 from fxlake.operators.observations import latest_per_key, observations, snapshot_as_of
 from fxlake.session import configure
-from fxlake.sources.tables import read_table
+from fxlake.sources.tables import read_table, table_path
 
 #: Observations: latest fetch per base, foreign currency and date, positive rates only.
 OBSERVATIONS_CTE = """
@@ -474,4 +475,8 @@ def heavy_hitter_currencies(spark, tables_dir):
 
 
 def sample_rates_per_currency(spark, tables_dir, fraction: float = 0.01, seed: int = 7):
-    return sketches.sample_per_currency(_rates(spark, tables_dir), fraction, seed)
+    row_id = ["_file", "_row"]
+    rates = spark.read.parquet(table_path(tables_dir, "fx_rates")).select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+    return sketches.sample_per_currency(rates, row_id, fraction, seed)

@@ -33,7 +33,6 @@ from fxlake.operators import envelopes as env_ops
 from fxlake.operators import history as hist_ops
 from fxlake.operators import names as name_ops
 from fxlake.operators import responses as resp_ops
-from fxlake.operators.joins import broadcast_if_small
 from fxlake.operators.observations import KEY, latest_per_key
 from fxlake.session import configure, new_work_dir
 from fxlake.sinks import archive
@@ -253,7 +252,7 @@ def merge_daily_into_rates(
             return replace_table(
                 _with_month(_rates(merged)), table_root, MERGED_PARTITION, MERGED_CLUSTER
             )
-        months = broadcast_if_small(
+        months = (
             new_rows.select(F.trunc("currency_date", "month").alias("currency_month")).distinct()
         )
         touched = read_versioned_table(spark, table_root, MERGED_SCHEMA).join(

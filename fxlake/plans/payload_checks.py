@@ -16,7 +16,6 @@ from fxlake.operators import envelopes as env_ops
 from fxlake.operators import history as hist_ops
 from fxlake.operators import names as name_ops
 from fxlake.operators import responses as resp_ops
-from fxlake.operators.joins import broadcast_if_small
 from fxlake.plans.loads import RunClock, daily_rows
 from fxlake.schemas import CURRENCY_ATTRIBUTES
 from fxlake.session import configure
@@ -155,7 +154,7 @@ def validate_history_payloads(spark: SparkSession, tables_dir: str) -> DataFrame
         F.flatten(
             F.transform(
                 "days",
-                lambda d: F.transform(d["rates"], lambda r: F.struct(d["date_key"], r["code"])),
+                lambda d: F.transform(d["rates"], lambda r: F.concat_ws("\0", d["date_key"], r["code"])),
             )
         )
     )
@@ -262,7 +261,6 @@ def snapshot_entries(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     c = name_ops.classify_names(payloads).where("accepted")
     order = Window.orderBy("landed_at", "payload_id")
     snaps = c.select("payload_id", "landed_at").withColumn("idx", F.row_number().over(order))
-    snaps = broadcast_if_small(snaps)
     entries = name_ops.currency_rows(c, keep=["payload_id"]).join(
         snaps.select("payload_id", "idx"), "payload_id"
     )

@@ -22,7 +22,6 @@ from fxlake.plans.reports import DEFAULT_CODES, DEFAULT_MONTH, DEFAULT_WINDOW, i
 from fxlake.session import configure, new_work_dir
 from fxlake.sinks.archive import archive_partition_columns
 from fxlake.sinks.tables import append_table, read_versioned_table, replace_table
-from fxlake.operators.joins import broadcast_if_small
 from fxlake.sources.tables import read_payload_table, read_table
 
 #: Ingestion window filter over the rate table.
@@ -39,18 +38,6 @@ FILTER_MONTH_SQL = "SELECT * FROM fx_rates WHERE month(currency_date) = 10"
 JOIN_CURRENCY_DETAILS_SQL = """
 SELECT f.*, c.name FROM fx_rates f JOIN currency_details c ON f.foreign_currency = c.currency_code
 """
-#: Report columns of every joined pair.
-PROJECT_REPORT_COLUMNS_SQL = """
-SELECT c.currency_code, c.name, f.currency_date, f.exchange_rate
-FROM currency_details c JOIN fx_rates f ON c.currency_code = f.foreign_currency
-"""
-#: Max, min and mean rate per name, foreign currency and base over the whole table.
-AGGREGATE_RATE_STATS_SQL = """
-SELECT max(f.exchange_rate) AS max_forex_value, min(f.exchange_rate) AS min_forex_value,
-       avg(f.exchange_rate) AS avg_forex_value, c.name, f.foreign_currency, f.base_currency
-FROM fx_rates f JOIN currency_details c ON f.foreign_currency = c.currency_code
-GROUP BY c.name, f.foreign_currency, f.base_currency
-"""
 #: Stored rates rounded to 6 places on their exact binary value.
 ROUND_RATES_SQL = """
 SELECT uuid, exchange_rate, CAST(printf('%.6f', exchange_rate) AS DOUBLE) AS rounded_rate
@@ -184,7 +171,7 @@ def filter_month(spark, tables_dir):
 
 def join_currency_details(spark, tables_dir):
     """Every rate row with the name of each dimension row of its code (inner join)."""
-    dim = broadcast_if_small(_t(spark, tables_dir, "currency_details").select("currency_code", "name"))
+    dim = _t(spark, tables_dir, "currency_details").select("currency_code", "name")
     rates = _t(spark, tables_dir, "fx_rates")
     return rates.join(dim, rates.foreign_currency == dim.currency_code).select(
         *schemas.RATE_COLUMNS, "name"

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from fxlake.functions.text import is_blank
 
 MANIFEST = "_manifest"
+#: Ends a record of the monthly archive: the record separator sign, which JSON texts never hold, and a line end.
+RECORD_END = "\x1e\n"
 
 
 def archive_partition_columns(clock: Column | str, with_day: bool = True) -> list[Column]:
@@ -86,7 +88,10 @@ def archive_daily(
 
 def read_daily_archive(spark: SparkSession, archive_root: str, id_col: str = "envelope_id") -> DataFrame:
     """Read the daily archive back: ``year, month, day, <id>, value``."""
-    text = spark.read.text(archive_root)
+    # One file holds one payload and the line end that the writer adds.
+    text = spark.read.text(archive_root, wholetext=True).withColumn(
+        "value", F.expr("left(value, length(value) - 1)")
+    )
     manifest = spark.read.parquet(f"{archive_root.rstrip('/')}/{MANIFEST}")
     keys = ["year", "month", "day"]
     return (
@@ -104,12 +109,12 @@ def archive_monthly(payloads: DataFrame, archive_root: str, clock_col: str = "la
     rows = payloads.where(~is_blank("value")).select(
         *archive_partition_columns(clock_col, with_day=False), "value"
     )
-    rows.write.mode("append").partitionBy("year", "month").text(archive_root)
+    rows.write.mode("append").partitionBy("year", "month").text(archive_root, lineSep=RECORD_END)
 
 
 def read_monthly_archive(spark: SparkSession, archive_root: str) -> DataFrame:
     """Read the monthly archive back, skipping blank lines: ``year, month, value``."""
-    text = spark.read.text(archive_root)
+    text = spark.read.text(archive_root, lineSep=RECORD_END)
     return text.where(~is_blank("value")).select(
         F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"), "value"
     )

@@ -1,8 +1,5 @@
-"""Size-guarded broadcast and input spreading."""
+"""Input spreading."""
 
-from pyspark.sql import functions as F
-
-from fxlake.operators.joins import broadcast_if_small
 from fxlake.sources.tables import spread_rows
 
 
@@ -10,17 +7,6 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_broadcast_only_below_the_bound(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(0, 1000).withColumn("k", F.col("id") % 10)
-        small = spark.range(0, 10).withColumnRenamed("id", "k")
-        assert "BroadcastHashJoin" in _plan(big.join(broadcast_if_small(small, 100), "k"))
-        assert "BroadcastHashJoin" not in _plan(big.join(broadcast_if_small(small, 5), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_spread_rows_only_when_needed(spark):
     target = spark.sparkContext.defaultParallelism
     one = spark.range(0, 100, numPartitions=1)

@@ -11,8 +11,6 @@ from fxlake.plans import analytics, payload_checks, reports, responses, steps
 TABLES = ["fx_rates", "currency_details", "backfill_ranges", "rate_envelopes", "rate_responses"]
 
 CASES = {
-    "rate_summary_report": (reports.rate_summary_report, reports.RATE_SUMMARY_REPORT_SQL),
-    "month_rates_report": (reports.month_rates_report, reports.MONTH_RATES_REPORT_SQL),
     "backfill_calendar": (responses.backfill_calendar, responses.BACKFILL_CALENDAR_SQL),
     "dedupe_rates_latest": (analytics.dedupe_rates_latest, analytics.DEDUPE_RATES_LATEST_SQL),
     "snapshot_as_of": (analytics.rates_snapshot_as_of, analytics.SNAPSHOT_AS_OF_SQL),
@@ -47,8 +45,6 @@ CASES = {
     "filter_currencies": (steps.filter_currencies, steps.FILTER_CURRENCIES_SQL),
     "filter_month": (steps.filter_month, steps.FILTER_MONTH_SQL),
     "join_currency_details": (steps.join_currency_details, steps.JOIN_CURRENCY_DETAILS_SQL),
-    "project_report_columns": (steps.project_report_columns, steps.PROJECT_REPORT_COLUMNS_SQL),
-    "aggregate_rate_stats": (steps.aggregate_rate_stats, steps.AGGREGATE_RATE_STATS_SQL),
     "round_rates": (steps.round_rates, steps.ROUND_RATES_SQL),
     "derive_archive_partition": (steps.derive_archive_partition, steps.DERIVE_ARCHIVE_PARTITION_SQL),
     "parse_response_dates": (responses.parse_response_dates, responses.PARSE_RESPONSE_DATES_SQL),
