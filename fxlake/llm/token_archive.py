@@ -164,5 +164,5 @@ def read_tokens(manifest: DataFrame, key: str, key_type: str = "long") -> DataFr
                                 "start": pa.array(starts[first:i + 1], pa.int64()), "ids": pa.array(ids, pa.binary())})
                             first, held, ids = i + 1, 0, []
 
-    spread = manifest.select("path", "dictionary", "start").repartition("path")
+    spread = manifest.select("path", "dictionary", "start").repartition(max(1, manifest.count()))
     return spread.mapInArrow(read, f"`{key}` {key_type}, start long, ids binary")

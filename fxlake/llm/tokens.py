@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
-
-REMEMBERED = 500_000
+#: Parts remembered per process, and the length up to which they are kept when there are more.
+REMEMBERED, SHORT = 1_300_000, 9
+#: Signs whose lower case depends on their neighbours or library, and the start of special tokens.
+OWN_CASE = ("Σ", "İ", "<|")
+STOPS = frozenset((".", ","))
 _JOINED_BLANKS = re.compile(r"\s\s|\x00")
 
 
@@ -32,8 +35,13 @@ class Encoder:
             self.tokenizer.encode(" b", add_special_tokens=False).ids
             == self.tokenizer.encode("b", add_special_tokens=False).ids)
 
+        #: Whether upper and lower case give the same ids.
+        self.lowers = self._ids(["A"]) == self._ids(["a"])
+
     def parts(self, text: str) -> list[str]:
         if self.drops_blanks:
+            if self.lowers and not any(sign in text for sign in OWN_CASE):
+                text = text.lower()
             return text.replace("\n", " ").split(" ")
         if _JOINED_BLANKS.search(text):  # runs of blanks are tokens of their own
             return [text]
@@ -44,16 +52,28 @@ class Encoder:
         parts = self.parts(text or "")
         if len(parts) == 1:
             return self._ids(parts)[0]
-        new = list(set(parts).difference(self.known))
+        new = set(parts).difference(self.known)
         if new:
             if len(self.known) > REMEMBERED:
-                self.known.clear()
-                new = list(set(parts))
-            self.known.update(zip(new, self._ids(new), strict=True))
+                self.forget()
+                new = set(parts).difference(self.known)
+            self.learn(new)
         return b"".join(map(self.known.__getitem__, parts))
 
+    def forget(self) -> None:
+        """Make room: short words return most often and stay, unless they alone fill the memory."""
+        short = {part: ids for part, ids in self.known.items() if len(part) <= SHORT}
+        self.known = short if len(short) < REMEMBERED // 2 else {}
+
+    def learn(self, new: set[str]) -> None:
+        """Encode new parts. A stop or comma after a letter is a token of its own, so such words need only their stem."""
+        ended = {part for part in new if part[-1:] in STOPS and part[-2:-1].isalpha()}
+        plain = list(((new - ended) | {part[:-1] for part in ended} | STOPS).difference(self.known))
+        self.known.update(zip(plain, self._ids(plain), strict=True))
+        self.known.update({part: self.known[part[:-1]] + self.known[part[-1]] for part in ended})
+
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=2)

@@ -185,7 +185,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
                         rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, SCHEMA)
 
-    return packages.select("path").repartition("path").mapInArrow(
+    return packages.select("path").repartition(max(1, packages.count())).mapInArrow(
         read, "page long, url string, record_type string, refers_to long, payload binary, payload_bytes long, payload_digest string")
 
 
