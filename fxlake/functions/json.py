@@ -54,6 +54,18 @@ NON_NUMERIC_LEAF_PATTERN = (
 NON_TEXT_FIELD_PATTERN = r":\s*+(?!STRING[,>])"
 
 
+#: A field name that Spark writes in backquotes because it is not a plain identifier.
+QUOTED_FIELD_PATTERN = r"`(?:[^`]++|``)*+`"
+
+
+def field_types(variant: Column) -> Column:
+    """The type description of a JSON value, with quoted field names left out.
+
+    Such names may hold any text, even text that reads like a type.
+    """
+    return F.regexp_replace(F.schema_of_variant(variant), QUOTED_FIELD_PATTERN, "_")
+
+
 def only_numeric_values(variant: Column, nested: bool = False) -> Column:
     """True when every field of a JSON object is a number.
 
@@ -61,14 +73,14 @@ def only_numeric_values(variant: Column, nested: bool = False) -> Column:
     number.  Reads the one-line type description of the object instead of
     extracting each value, so the check is one pass over the object.
     """
-    schema = F.schema_of_variant(variant)
+    schema = field_types(variant)
     pattern = NON_NUMERIC_LEAF_PATTERN if nested else NON_NUMERIC_FIELD_PATTERN
     return F.coalesce(~schema.rlike(pattern), F.lit(False))
 
 
 def only_text_values(variant: Column) -> Column:
     """True when a JSON object's fields are all strings."""
-    schema = F.schema_of_variant(variant)
+    schema = field_types(variant)
     return F.coalesce(schema.startswith("OBJECT<") & ~schema.rlike(NON_TEXT_FIELD_PATTERN), F.lit(False))
 
 

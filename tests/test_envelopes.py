@@ -1,8 +1,10 @@
 import datetime as dt
+import json
 
 import pytest
 
 from fxlake.operators.envelopes import classify_envelopes, envelope_rate_rows
+from fxlake.operators.history import classify_history
 
 CLOCK = dt.datetime(2023, 12, 19, 6, 30, 15, 123456, tzinfo=dt.timezone.utc)
 RUN = dt.date(2023, 12, 19)
@@ -67,12 +69,22 @@ DATED = '"meta": {"last_updated_at": "Tue, 19 Dec 2023 06:30:00 GMT"}'
         ("   ", "blank"),
         ("", "blank"),
         ("{" + DATED + ', "data": {"USD": 1, "usd": 2, "EUR ": 3}}', "loaded"),
+        ("{" + DATED + ', "data": {"a:STRING": 1.5, "b`: VOID": 2}}', "loaded"),
+        ("{" + DATED + ', "data": {"a:STRING": 1.5, "b`: DOUBLE": null}}', "rejected"),
     ],
 )
 def test_edge_cases(spark, value, expected):
     assert status(spark, [value]) == [expected]
 
 
+def test_bundle_keys_may_hold_any_text(spark):
+    bundle = json.dumps({"2023-01-01T00:00": json.dumps({"data": {"2023-01-01": {"x: STRING": 1.5}}})})
+    mixed = json.dumps({"2023-01-01T00:00": 1})
+    df = spark.createDataFrame([(1, bundle), (2, mixed)], "payload_id bigint, value string")
+    got = [(r.form, r.status) for r in classify_history(df).orderBy("payload_id").collect()]
+    assert got == [("bundle", "loaded"), (None, "rejected")]
+
+
 def test_repeated_key_keeps_last(spark):
     rows = load(spark, ["{" + DATED + ', "data": {"USD": 1, "USD": 2}}'])
     assert [(r.foreign_currency, r.exchange_rate) for r in rows] == [("USD", 2.0)]
