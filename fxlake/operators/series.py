@@ -10,8 +10,8 @@ copies, not days).
 
 from __future__ import annotations
 
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -178,22 +178,34 @@ def rate_change_streaks(obs: DataFrame) -> DataFrame:
 def ewma_rates(obs: DataFrame, alpha: float = 0.1) -> DataFrame:
     """Exponentially weighted moving average per series, observation by observation.
 
-    The recursion ``ewma = alpha * rate + (1 - alpha) * previous ewma`` runs
-    per series in date order inside ``applyInPandas`` (vectorised by pandas);
-    a series has at most one row per calendar day, so each group is bounded.
+    ``ewma = alpha * rate + (1 - alpha) * previous ewma``, starting at the first
+    rate.  A series is cut into blocks of equal length, short enough for the
+    powers of ``1 - alpha`` to stay in range.  Within a block the recursion is a
+    running sum; the value at the end of the blocks before is carried in.
     """
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("currency_date")
-        pdf["ewma"] = pdf["exchange_rate"].ewm(alpha=alpha, adjust=False).mean()
-        return pdf
-
-    schema = (
-        "base_currency string, foreign_currency string, currency_date date, "
-        "exchange_rate double, ewma double"
-    )
-    return obs.select(*SERIES, "currency_date", "exchange_rate").groupBy(*SERIES).applyInPandas(
-        run, schema
+    if not 0 < alpha <= 1:
+        raise ValueError(f"alpha must be above 0 and at most 1, not {alpha!r}")
+    keep = 1.0 - alpha
+    # keep ** -length stays below e ** 200.
+    length = max(1, min(4096, int(-200 / math.log(keep)))) if keep else 1
+    place = F.pmod("_n", F.lit(length))
+    within = Window.partitionBy(*SERIES, "_block").orderBy("currency_date")
+    before = by_date().rowsBetween(Window.unboundedPreceding, -1)
+    weight = F.when(F.col("_n") == 0, 1.0).otherwise(alpha)
+    ends = F.collect_list(F.when(F.col("_k") == length - 1, F.col("_local"))).over(before)
+    carried = F.aggregate("_ends", F.lit(0.0), lambda c, e: c * (keep**length) + e)
+    return (
+        obs.select(*SERIES, "currency_date", "exchange_rate")
+        .withColumn("_n", F.row_number().over(by_date()) - 1)
+        .withColumn("_k", place)
+        .withColumn("_block", F.col("_n") - F.col("_k"))
+        .withColumn("_scaled", weight * F.col("exchange_rate") / F.pow(F.lit(keep), F.col("_k")))
+        .withColumn("_local", F.sum("_scaled").over(within) * F.pow(F.lit(keep), F.col("_k")))
+        .withColumn("_ends", ends)
+        .select(
+            *SERIES, "currency_date", "exchange_rate",
+            (F.col("_local") + carried * F.pow(F.lit(keep), F.col("_k") + 1)).alias("ewma"),
+        )
     )
 
 
