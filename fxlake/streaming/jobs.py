@@ -71,9 +71,11 @@ def start_daily_incremental(
 
     Rates go to ``output_dir`` (Parquet, partitioned by ``ingest_date``), rejects
     to ``quarantine_dir``.  The run's clock and date are fixed when the run starts.
+    A landed object is known by its ``object_name``: one that is delivered again,
+    in whatever file, is skipped.  The names seen are kept in the checkpoint.
     """
     run = run or RunClock.now()
-    classified = env_ops.classify_envelopes(envelopes)
+    classified = env_ops.classify_envelopes(envelopes.dropDuplicates(["object_name"]))
     rows = env_ops.envelope_rate_rows(classified, run.run_date, run.clock)
     rates_q = (
         rows.writeStream.format("parquet")
@@ -92,10 +94,15 @@ def start_daily_incremental(
     return rates_q, rejects_q
 
 
-def load_daily_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the envelopes landed since the previous run into the incremental rate output."""
+def load_daily_incremental(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the envelopes landed since the previous run into the incremental rate output.
+
+    ``work_dir`` holds the output and the checkpoint; pass the same folder again
+    to continue from the previous run.  Without it, a new folder is started.
+    Returns all rates loaded so far.
+    """
     configure(spark)
-    work = new_work_dir(spark, "incremental")
+    work = work_dir or new_work_dir(spark, "incremental")
     stream = landing_stream(spark, tables_dir, "rate_envelopes", schemas.RATE_ENVELOPES)
     for q in start_daily_incremental(stream, f"{work}/rates", f"{work}/quarantine", f"{work}/checkpoint"):
         _run(q)

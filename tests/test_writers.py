@@ -79,6 +79,19 @@ def test_incremental_equals_batch(spark, sf001, workdir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_incremental_load_continues_and_skips_redelivered_objects(spark, sf001, workdir):
+    env = spark.read.parquet(f"{sf001}/rate_envelopes.parquet")
+    landed = f"{workdir}/rate_envelopes.parquet"
+    env.where("envelope_id % 2 = 0").write.parquet(landed)
+    first = jobs.load_daily_incremental(spark, workdir, f"{workdir}/job").count()
+    env.where("envelope_id % 2 = 0").write.mode("append").parquet(landed)
+    assert jobs.load_daily_incremental(spark, workdir, f"{workdir}/job").count() == first > 0
+    env.write.mode("append").parquet(landed)
+    got = jobs.load_daily_incremental(spark, workdir, f"{workdir}/job").select("uuid", "exchange_rate")
+    want = envelope_rate_rows(classify_envelopes(env), RUN.run_date, RUN.clock).select("uuid", "exchange_rate")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_stream_dedupe_matches_brute_force(spark, sf001):
     got = {r.envelope_id for r in jobs.stream_dedupe_envelopes(spark, sf001).collect()}
     env = spark.read.parquet(f"{sf001}/rate_envelopes.parquet").toPandas()
