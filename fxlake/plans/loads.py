@@ -196,18 +196,6 @@ MERGED_CLUSTER = ["base_currency", "foreign_currency", "currency_date"]
 MERGED_SCHEMA = T.StructType(schemas.RATES.fields + [T.StructField("currency_month", T.DateType())])
 
 
-def merge_daily_rows(existing: DataFrame, envelopes: DataFrame, run: RunClock) -> DataFrame:
-    """Existing rates reduced to one row per key, upserted with the rows of the envelopes.
-
-    A key quoted by any envelope takes the row of the latest landed envelope
-    (ties: larger id); other keys keep their current row.  Existing rows and
-    new rows meet in one aggregation on the key (map-side partial), no join.
-    """
-    current = latest_per_key(existing, positive_only=False)
-    new = daily_rows(envelopes, run, keep=["envelope_id", "landed_at"])
-    return _merge_rows(current, new)
-
-
 def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("currency_month", F.trunc("currency_date", "month"))
 
@@ -231,12 +219,15 @@ def merge_daily_into_rates(
 ) -> str:
     """Upsert the envelopes' rows into the deduplicated rate table at ``table_root``.
 
-    Only the currency months that the new rows touch are read and rewritten
-    (partition pruning on read, dynamic partition overwrite on write); the
-    rest of the table is left as it is.  When the table does not exist yet it
-    is created in the same pass from ``base_rates`` (a rate table, reduced to
-    one row per key) merged with the new rows.  The envelopes are classified
-    once and cached for the quarantine and the merge.
+    A key quoted by any envelope takes the row of the latest landed envelope
+    (ties: larger id); other keys keep their current row.  Existing and new rows
+    meet in one aggregation on the key (map-side partial), no join.
+
+    Only the currency months that the new rows touch are read and written anew,
+    and one commit puts them in place; the rest of the table is left as it is.
+    When the table does not exist yet it is created in the same pass from
+    ``base_rates`` (a rate table with any number of rows per key).  The envelopes
+    are classified once and cached for the quarantine and the merge.
     """
     run = run or RunClock.now()
     spark = envelopes.sparkSession
@@ -248,7 +239,8 @@ def merge_daily_into_rates(
         )
         if current_version(spark, table_root) is None:
             base = base_rates if base_rates is not None else spark.createDataFrame([], schemas.RATES)
-            merged = _merge_rows(latest_per_key(base, positive_only=False), new_rows)
+            usable = base.where("currency_date IS NOT NULL AND exchange_rate IS NOT NULL")
+            merged = _merge_rows(usable, new_rows)
             return replace_table(
                 _with_month(_rates(merged)), table_root, MERGED_PARTITION, MERGED_CLUSTER
             )

@@ -1,27 +1,28 @@
-"""Tables stored as Parquet folders with an atomic replace.
+"""Tables stored as Parquet folders, changed by one atomic commit at a time.
 
 A table lives under one root folder::
 
-    <root>/_commits/00000000000000000001   text file naming the current version
-    <root>/v-<version id>/...               Parquet files of that version
+    <root>/_commits/00000000000000000001    text file listing the folders of that version
+    <root>/table_version=<write id>/...     Parquet files of one write
 
-*Replace* writes all new rows into a fresh version folder and only then adds
-the next commit file, so a load that fails midway leaves the previous version
-in place and readers never see a half-written table.  *Append* adds files to
-the current version (creating the table with its declared schema when it does
-not exist yet); Spark's output committer makes the new files appear together
-when the write job commits.  Old versions are kept, so an earlier state can be
-read back by version id.
+Every change writes its rows into a fresh folder and only then adds the next
+commit file.  A *replace* lists the new folder alone, an *append* lists it after
+the existing ones, and a *partition overwrite* lists the new partitions in place
+of the old.  A job that fails midway therefore leaves the table as it was, and
+readers never see a part of a change.  Old folders are kept, so an earlier
+version can be read back.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
+WRITE = "table_version"
 
 
 def _fs(spark: SparkSession, root: str):
@@ -30,53 +31,78 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def current_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    """``(commit number, version id)`` of the table at ``root``, or None if it does not exist."""
+def _path(root: str, *parts: str) -> str:
+    return "/".join([root.rstrip("/"), *parts])
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The newest version of the table at ``root``, or None if it does not exist."""
     fs, jvm = _fs(spark, root)
-    commits = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{COMMITS}")
+    commits = jvm.org.apache.hadoop.fs.Path(_path(root, COMMITS))
     if not fs.exists(commits):
         return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(commits))
-    names = [n for n in names if n.isdigit()]
-    if not names:
-        return None
-    latest = names[-1]
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{commits}/{latest}"))
+    names = [s.getPath().getName() for s in fs.listStatus(commits)]
+    return max((n for n in names if n.isdigit()), default=None)
+
+
+def _folders(spark: SparkSession, root: str, version: str | None) -> list[str]:
+    """The folders that make up a version, relative to ``root``."""
+    if version is None:
+        return []
+    fs, jvm = _fs(spark, root)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(_path(root, COMMITS, version)))
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        version = reader.readLine().strip()
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).lines()
+        return list(lines.toArray())
     finally:
         stream.close()
-    return int(latest), version
 
 
-def _commit(spark: SparkSession, root: str, number: int, version: str) -> None:
+def _commit(spark: SparkSession, root: str, previous: str | None, folders: list[str]) -> str:
+    """Make ``folders`` the version after ``previous``.
+
+    The file gets its final name once it is complete.  Raises
+    :class:`FileExistsError` if another writer has committed since ``previous``.
+    """
     fs, jvm = _fs(spark, root)
-    path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{COMMITS}/{number:020d}")
-    out = fs.create(path, False)  # fails if another writer committed this number first
+    version = f"{int(previous or 0) + 1:020d}"
+    draft = jvm.org.apache.hadoop.fs.Path(_path(root, COMMITS, f"draft-{uuid.uuid4().hex}"))
+    out = fs.create(draft, False)
     try:
-        out.write(bytearray(version.encode("utf-8")))
+        out.write(bytearray("\n".join(folders).encode("utf-8")))
     finally:
         out.close()
-
-
-def version_path(root: str, version: str) -> str:
-    return f"{root.rstrip('/')}/v-{version}"
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    no_overwrite = spark.sparkContext._gateway.new_array(
+        getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0
+    )
+    try:
+        files.rename(draft, jvm.org.apache.hadoop.fs.Path(_path(root, COMMITS, version)), no_overwrite)
+    except Py4JJavaError as e:
+        if "FileAlreadyExistsException" in e.java_exception.getClass().getName():
+            raise FileExistsError(f"version {version} of {root} was committed by another writer") from e
+        raise
+    return version
 
 
 def read_versioned_table(
     spark: SparkSession, root: str, schema: T.StructType, version: str | None = None
 ) -> DataFrame:
     """Read the current (or a given) version; an absent table reads as empty."""
-    if version is None:
-        cur = current_version(spark, root)
-        if cur is None:
-            return spark.createDataFrame([], schema)
-        version = cur[1]
-    return spark.read.schema(schema).parquet(version_path(root, version))
+    folders = _folders(spark, root, version or current_version(spark, root))
+    if not folders:
+        return spark.createDataFrame([], schema)
+    stored = T.StructType([*schema.fields, T.StructField(WRITE, T.StringType())])
+    files = spark.read.schema(stored).option("basePath", root)
+    return files.parquet(*[_path(root, f) for f in folders]).select(*schema.names)
 
 
-def _writer(df: DataFrame, partition_by: list[str] | None, cluster_by: list[str] | None = None):
+def _write(
+    df: DataFrame, root: str, partition_by: list[str] | None, cluster_by: list[str] | None
+) -> str:
+    """Write the rows into a folder of their own, which no version lists yet; returns its name."""
     if partition_by:
         # Range-partition on the partition columns (then the clustering
         # columns): each task writes a few neighbouring partition values, so
@@ -84,8 +110,10 @@ def _writer(df: DataFrame, partition_by: list[str] | None, cluster_by: list[str]
         # bulk load) is split across several tasks by the sampled ranges.
         keys = [*partition_by, *(cluster_by or [])]
         df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        return df.write.partitionBy(*partition_by)
-    return df.write
+    folder = f"{WRITE}={uuid.uuid4().hex}"
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.mode("errorifexists").parquet(_path(root, folder))
+    return folder
 
 
 def replace_table(
@@ -94,20 +122,14 @@ def replace_table(
     partition_by: list[str] | None = None,
     cluster_by: list[str] | None = None,
 ) -> str:
-    """Replace the whole table with ``df``; returns the new version id.
+    """Replace the whole table with ``df``; returns the new version.
 
     The previous version stays readable until the new one is fully written
     and committed.
     """
     spark = df.sparkSession
-    cur = current_version(spark, root)
-    number = 1 if cur is None else cur[0] + 1
-    version = uuid.uuid4().hex
-    _writer(df, partition_by, cluster_by).mode("errorifexists").parquet(
-        version_path(root, version)
-    )
-    _commit(spark, root, number, version)
-    return version
+    previous = current_version(spark, root)
+    return _commit(spark, root, previous, [_write(df, root, partition_by, cluster_by)])
 
 
 def append_table(
@@ -117,20 +139,32 @@ def append_table(
     partition_by: list[str] | None = None,
     cluster_by: list[str] | None = None,
 ) -> str:
-    """Append ``df`` to the table, creating it with ``schema`` if missing; returns the version id."""
+    """Append ``df`` to the table, creating it if missing; returns the new version.
+
+    Appends do not disturb each other: one that meets another writer's commit
+    is added after it.
+    """
     spark = df.sparkSession
-    cur = current_version(spark, root)
-    if cur is None:
-        empty = spark.createDataFrame([], schema)
-        version = replace_table(empty, root, partition_by)
-    else:
-        version = cur[1]
-    _writer(df.select(*[f.name for f in schema.fields]), partition_by, cluster_by).mode(
-        "append"
-    ).parquet(
-        version_path(root, version)
-    )
-    return version
+    folder = _write(df.select(*schema.names), root, partition_by, cluster_by)
+    while True:
+        previous = current_version(spark, root)
+        try:
+            return _commit(spark, root, previous, [*_folders(spark, root, previous), folder])
+        except FileExistsError:
+            continue
+
+
+def _partitions(spark: SparkSession, root: str, folders: list[str], depth: int) -> list[str]:
+    """The partition folders, ``depth`` levels below their write, that ``folders`` stand for."""
+    fs, jvm = _fs(spark, root)
+    found = []
+    for folder in folders:
+        if folder.count("/") == depth:
+            found.append(folder)
+            continue
+        children = [s.getPath().getName() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(_path(root, folder)))]
+        found += _partitions(spark, root, [f"{folder}/{c}" for c in children if "=" in c], depth)
+    return found
 
 
 def overwrite_partitions(
@@ -140,23 +174,18 @@ def overwrite_partitions(
     partition_by: list[str],
     cluster_by: list[str] | None = None,
 ) -> str:
-    """Replace only the partitions present in ``df`` (dynamic overwrite); returns the version.
+    """Replace only the partitions present in ``df``, all in one commit; returns the new version.
 
-    Partitions not present in ``df`` keep their files.  Spark stages the new
-    partition folders and swaps them in when the write job commits, so a
-    failed job leaves the table as it was.  A missing table is created.
+    Partitions not present in ``df`` keep their files.  A job that fails leaves
+    every partition as it was.  A missing table is created.
     """
     spark = df.sparkSession
-    cur = current_version(spark, root)
-    if cur is None:
-        return replace_table(df, root, partition_by, cluster_by)
-    (
-        _writer(df.select(*[f.name for f in schema.fields]), partition_by, cluster_by)
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .parquet(version_path(root, cur[1]))
-    )
-    return cur[1]
+    previous = current_version(spark, root)
+    written = _write(df.select(*schema.names), root, partition_by, cluster_by)
+    new = _partitions(spark, root, [written], len(partition_by))
+    replaced = {f.partition("/")[2] for f in new}
+    old = _partitions(spark, root, _folders(spark, root, previous), len(partition_by))
+    return _commit(spark, root, previous, [f for f in old if f.partition("/")[2] not in replaced] + new)
 
 
 def write_quarantine(df: DataFrame, root: str, run_id: str | None = None) -> str:

@@ -3,12 +3,14 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fxlake import schemas
 from fxlake.operators.envelopes import classify_envelopes, envelope_rate_rows
 from fxlake.plans.loads import RunClock, load_daily_rates
-from fxlake.sinks import archive
+from fxlake.sinks import archive, tables
 from fxlake.sinks.tables import read_versioned_table
 from fxlake.sources.tables import read_table
 from fxlake.streaming import jobs
@@ -163,3 +165,29 @@ def test_merge_paths_agree_with_python(spark, sf001, workdir):
     want.update({tuple(r[k] for k in key): r["exchange_rate"] for _, r in new.iterrows()})
     got = {(r.base_currency, r.foreign_currency, r.currency_date): r.exchange_rate for r in a.collect()}
     assert got == want
+
+
+def test_partition_overwrite_is_one_commit(spark, workdir, monkeypatch):
+    schema = T.StructType().add("v", "integer").add("month", "string")
+    rows = lambda *r: spark.createDataFrame(list(r), schema)
+    read = lambda version=None: sorted(
+        tuple(r) for r in tables.read_versioned_table(spark, root, schema, version).collect())
+    root = f"{workdir}/months"
+    first = tables.replace_table(rows((1, "a"), (2, "b"), (3, "c")), root, ["month"])
+
+    def fail(*_):
+        raise OSError("made up for the test: the commit fails")
+
+    with monkeypatch.context() as m:
+        m.setattr(tables, "_commit", fail)
+        with pytest.raises(OSError):
+            tables.overwrite_partitions(rows((8, "a"), (9, "b")), root, schema, ["month"])
+    assert read() == [(1, "a"), (2, "b"), (3, "c")]
+    tables.overwrite_partitions(rows((8, "a"), (9, "d")), root, schema, ["month"])
+    tables.append_table(rows((7, "a")), root, schema, ["month"])
+    assert read() == [(2, "b"), (3, "c"), (7, "a"), (8, "a"), (9, "d")]
+    tables.overwrite_partitions(rows((6, "a")), root, schema, ["month"])
+    assert read() == [(2, "b"), (3, "c"), (6, "a"), (9, "d")]
+    assert read(first) == [(1, "a"), (2, "b"), (3, "c")]
+    with pytest.raises(FileExistsError):
+        tables._commit(spark, root, first, [])
