@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fxlake.functions.text import is_blank
 from fxlake.operators import envelopes as env_ops
@@ -17,8 +18,9 @@ from fxlake.operators import history as hist_ops
 from fxlake.operators import names as name_ops
 from fxlake.operators import responses as resp_ops
 from fxlake.plans.loads import RunClock, daily_rows
-from fxlake.schemas import CURRENCY_ATTRIBUTES
-from fxlake.session import configure
+from fxlake.schemas import CURRENCIES, CURRENCY_ATTRIBUTES
+from fxlake.session import configure, new_work_dir
+from fxlake.sinks.tables import read_versioned_table, replace_table
 from fxlake.sources.tables import read_payload_table, read_table
 
 
@@ -292,10 +294,71 @@ def currency_detail_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.select("payload_id", "landed_at", "currency_code", "change")
 
 
-def scd2_currency_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Slowly changing history of each code's attributes with validity intervals."""
-    snaps, entries = snapshot_entries(_p(spark, tables_dir, "name_payloads"))
-    return scd2_from_entries(snaps, entries)
+HISTORY_SCHEMA = T.StructType(
+    [
+        *CURRENCIES.fields,
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("valid_to", T.TimestampType()),
+        T.StructField("is_current", T.BooleanType()),
+        T.StructField("merged_until", T.TimestampType()),
+        T.StructField("merged_payload", T.LongType()),
+    ]
+)
+
+
+def scd2_currency_details(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Slowly changing history of each code's attributes with validity intervals.
+
+    Merges the landed snapshots into the history table at ``table_root`` (a new
+    one by default) and returns it.
+    """
+    payloads = _p(spark, tables_dir, "name_payloads")
+    root = table_root or new_work_dir(spark, "currency-history")
+    merge_currency_history(payloads, root)
+    return read_currency_history(spark, root)
+
+
+def read_currency_history(spark: SparkSession, table_root: str) -> DataFrame:
+    table = read_versioned_table(spark, table_root, HISTORY_SCHEMA)
+    return table.where("currency_code IS NOT NULL").drop("merged_until", "merged_payload")
+
+
+def merge_currency_history(payloads: DataFrame, table_root: str) -> None:
+    """Merge the snapshots that landed after the last merged one into the history table.
+
+    All new snapshots are merged in one pass: the open versions take part as the
+    snapshot before them and keep their start, closed ones stay as they are.  A
+    row without a currency code records, in the same commit, the last snapshot
+    merged, so a run without newer snapshots changes nothing.
+    """
+    spark = payloads.sparkSession
+    table = read_versioned_table(spark, table_root, HISTORY_SCHEMA)
+    last = table.where("currency_code IS NULL").select("merged_until", "merged_payload").first()
+    if last is not None:
+        until, payload = F.lit(last.merged_until), F.lit(last.merged_payload)
+        landed = F.col("landed_at")
+        payloads = payloads.where((landed > until) | ((landed == until) & (F.col("payload_id") > payload)))
+    snaps, entries = snapshot_entries(payloads)
+    newest = snaps.agg(F.max(F.struct("landed_at", "payload_id")).alias("m")).first().m
+    if newest is None:
+        return
+    history = table.where("currency_code IS NOT NULL").drop("merged_until", "merged_payload")
+    current = history.where("is_current")
+    # A start of its own per code: the open versions began with different snapshots.
+    began = current.select("currency_code", F.col("valid_from").alias("_began"))
+    before = spark.range(1).select(
+        F.lit(0).alias("idx"), F.lit(None).cast("timestamp").alias("landed_at"))
+    versions = scd2_from_entries(
+        snaps.select("idx", "landed_at").unionByName(before),
+        entries.unionByName(current.select(F.lit(0).alias("idx"), "currency_code", *CURRENCY_ATTRIBUTES)),
+    )
+    # Only versions that go on from an open one have no start yet.
+    versions = versions.join(began, "currency_code", "left").withColumn(
+        "valid_from", F.coalesce("valid_from", "_began")).drop("_began")
+    mark = spark.range(1).select(
+        F.lit(newest.landed_at).alias("merged_until"), F.lit(newest.payload_id).alias("merged_payload"))
+    rows = history.where("NOT is_current").unionByName(versions).unionByName(mark, allowMissingColumns=True)
+    replace_table(rows.select(*[F.col(f.name).cast(f.dataType) for f in HISTORY_SCHEMA]), table_root)
 
 
 def scd2_from_entries(snaps: DataFrame, entries: DataFrame) -> DataFrame:
@@ -328,32 +391,3 @@ def scd2_from_entries(snaps: DataFrame, entries: DataFrame) -> DataFrame:
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
-
-
-def merge_snapshot_into_scd2(history: DataFrame, snapshot: DataFrame, landed_at) -> DataFrame:
-    """Merge one new snapshot into an SCD2 history table, closing changed versions.
-
-    ``snapshot`` holds the dimension rows of the new document.  Current
-    versions whose code vanished or whose attributes changed get
-    ``valid_to = landed_at``; new and changed codes open a version.
-    """
-    ts = F.lit(landed_at).cast("timestamp")
-    attrs = F.struct(*CURRENCY_ATTRIBUTES)
-    current = history.where("is_current").select("currency_code", attrs.alias("h"), "valid_from")
-    snap = snapshot.select("currency_code", attrs.alias("s"))
-    j = current.join(snap, "currency_code", "full_outer")
-    same = F.col("h").isNotNull() & F.col("s").isNotNull() & ~_attrs_differ("h", "s")
-    closed = j.where(F.col("h").isNotNull() & ~same).select(
-        "currency_code", *[F.col(f"h.{k}").alias(k) for k in CURRENCY_ATTRIBUTES],
-        "valid_from", ts.alias("valid_to"), F.lit(False).alias("is_current"),
-    )
-    kept = j.where(same).select(
-        "currency_code", *[F.col(f"h.{k}").alias(k) for k in CURRENCY_ATTRIBUTES],
-        "valid_from", F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"),
-    )
-    opened = j.where(F.col("s").isNotNull() & ~same).select(
-        "currency_code", *[F.col(f"s.{k}").alias(k) for k in CURRENCY_ATTRIBUTES],
-        ts.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"),
-        F.lit(True).alias("is_current"),
-    )
-    return history.where(~F.col("is_current")).unionByName(closed).unionByName(kept).unionByName(opened)

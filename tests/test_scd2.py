@@ -5,24 +5,22 @@ import os
 from pyspark.sql import functions as F
 
 from fxlake.plans import payload_checks
-from fxlake.schemas import CURRENCY_ATTRIBUTES
+from fxlake.sinks.tables import current_version
 
 
-def test_incremental_merge_equals_batch(spark, data_root):
-    d = os.path.join(data_root, "sf0.01")
-    names = spark.read.parquet(f"{d}/name_payloads.parquet")
-    snaps, entries = payload_checks.snapshot_entries(names)
-    # Parse the snapshots once; each merge below then reads the checkpointed entries.
-    entries = entries.checkpoint()
-    batch = payload_checks.scd2_from_entries(snaps, entries).checkpoint()
-    cols = ["currency_code", *CURRENCY_ATTRIBUTES, "valid_from", "valid_to", "is_current"]
-    history = spark.createDataFrame([], batch.select(*cols).schema)
-    for s in snaps.orderBy("idx").collect():
-        snapshot = entries.where(F.col("idx") == s.idx).drop("idx")
-        history = payload_checks.merge_snapshot_into_scd2(history, snapshot, s.landed_at)
-        history = history.checkpoint()
-    a, b = history.select(*cols), batch.select(*cols)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+def test_merges_in_parts_equal_the_batch_history(spark, data_root, workdir):
+    names = spark.read.parquet(os.path.join(data_root, "sf0.01", "name_payloads.parquet"))
+    want = payload_checks.scd2_from_entries(*payload_checks.snapshot_entries(names))
+    times = sorted(r.landed_at for r in names.select("landed_at").collect())
+    root = f"{workdir}/history"
+    for cut in (times[len(times) // 3], times[2 * len(times) // 3], times[-1]):
+        payload_checks.merge_currency_history(names.where(F.col("landed_at") <= F.lit(cut)), root)
+    version = current_version(spark, root)
+    payload_checks.merge_currency_history(names, root)
+    assert current_version(spark, root) == version
+    got = payload_checks.read_currency_history(spark, root)
+    rows = [sorted(map(str, df.select(*got.columns).collect())) for df in (got, want)]
+    assert rows[0] == rows[1] and rows[0]
 
 
 def test_versions_do_not_overlap(spark, odd_dir):
