@@ -2,8 +2,8 @@
 
 Nodes are currency codes (bases and foreign currencies, exact strings); a rate
 row with a positive rate links its base and foreign currency in both
-directions.  The edge list is the set of distinct pairs, built by one hash
-aggregation, so it grows with the number of currency pairs, not with the rows.
+directions.  One aggregation reduces the rates to their currency pairs; nodes
+and links come from those and grow with the pairs, not with the rows.
 
 Both algorithms iterate joins of the edge list with a node table until
 nothing changes.  Each round's node table is checkpointed to the cluster's
@@ -17,26 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def conversion_edges(rates: DataFrame) -> DataFrame:
-    """Distinct undirected links ``src, dst`` (both directions) from rows with a positive rate."""
-    pairs = (
-        rates.where(
-            (F.col("exchange_rate") > 0)
-            & F.col("base_currency").isNotNull()
-            & F.col("foreign_currency").isNotNull()
-        )
-        .select(F.col("base_currency").alias("src"), F.col("foreign_currency").alias("dst"))
-        .distinct()
-    )
-    both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.where(F.col("src") != F.col("dst")).distinct()
+def currency_pairs(rates: DataFrame) -> DataFrame:
+    """One row per base and foreign currency, checkpointed; ``linked`` if any of its rates is positive."""
+    positive = F.coalesce(F.col("exchange_rate") > 0, F.lit(False))
+    pairs = rates.groupBy(F.col("base_currency").alias("src"), F.col("foreign_currency").alias("dst"))
+    return pairs.agg(F.max(positive).alias("linked")).checkpoint()
+
+
+def conversion_edges(pairs: DataFrame) -> DataFrame:
+    """Distinct undirected links ``src, dst`` (both directions) between different currencies."""
+    links = pairs.where("linked AND src != dst").select("src", "dst")
+    return links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def currency_nodes(rates: DataFrame) -> DataFrame:
+def currency_nodes(pairs: DataFrame) -> DataFrame:
     """Distinct non-null base and foreign currency codes as ``node``."""
-    b = rates.select(F.col("base_currency").alias("node"))
-    f = rates.select(F.col("foreign_currency").alias("node"))
-    return b.unionByName(f).where(F.col("node").isNotNull()).distinct()
+    return pairs.select(F.explode(F.array("src", "dst")).alias("node")).where("node IS NOT NULL").distinct()
 
 
 def connected_components(rates: DataFrame) -> DataFrame:
@@ -45,8 +41,9 @@ def connected_components(rates: DataFrame) -> DataFrame:
     Min-label propagation: every node starts with its own code as label and
     repeatedly takes the smallest label among itself and its neighbours.
     """
-    edges = conversion_edges(rates).checkpoint()
-    labels = currency_nodes(rates).select("node", F.col("node").alias("label")).checkpoint()
+    pairs = currency_pairs(rates)
+    edges = conversion_edges(pairs).checkpoint()
+    labels = currency_nodes(pairs).select("node", F.col("node").alias("label")).checkpoint()
     while True:
         offers = (
             edges.join(labels, edges.src == labels.node)
@@ -73,8 +70,9 @@ def connected_components(rates: DataFrame) -> DataFrame:
 
 def reachability(rates: DataFrame, source: str = "INR") -> DataFrame:
     """``currency, hops``: fewest links from ``source`` to each reachable currency (BFS)."""
-    edges = conversion_edges(rates).checkpoint()
-    nodes = currency_nodes(rates)
+    pairs = currency_pairs(rates)
+    edges = conversion_edges(pairs).checkpoint()
+    nodes = currency_nodes(pairs)
     frontier = nodes.where(F.col("node") == source).select("node").checkpoint()
     visited = frontier.select("node", F.lit(0).alias("hops")).checkpoint()
     hops = 0

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fxlake.operators import crossrates, graph, models, quality, series, sketches
 from fxlake.operators.observations import latest_per_key, observations, snapshot_as_of
-from fxlake.session import configure
+from fxlake.session import configure, new_work_dir
 from fxlake.sources.tables import read_table, table_path
 
 #: Observations: latest fetch per base, foreign currency and date, positive rates only.
@@ -392,7 +392,10 @@ def rate_correlation_majors(spark, tables_dir):
 
 
 def arbitrage_cycles(spark, tables_dir):
-    return crossrates.arbitrage_cycles(_obs(spark, tables_dir))
+    # Every leg of a cycle reads the observations; stored once, the rate table is scanned once.
+    stored = new_work_dir(spark, "observations")
+    _obs(spark, tables_dir).write.parquet(stored)
+    return crossrates.arbitrage_cycles(spark.read.parquet(stored))
 
 
 def currency_graph_components(spark, tables_dir):

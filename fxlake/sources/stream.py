@@ -11,7 +11,7 @@ def landing_stream(
     tables_dir: str,
     name: str,
     schema: StructType,
-    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = 64 * 2**30,
 ) -> DataFrame:
     """Stream the files of table ``name`` in ``tables_dir`` as they land.
 
@@ -19,11 +19,10 @@ def landing_stream(
     as a single file ``<name>.parquet``; the stream watches ``tables_dir`` and
     picks up every file named after the table.  The checkpointed file log of
     the file source makes each landed file count exactly once across stops
-    and restarts.  ``max_files_per_trigger`` bounds the size of a micro-batch.
+    and restarts.  A backlog is read oldest file first, in micro-batches of about
+    ``max_bytes_per_trigger``.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
