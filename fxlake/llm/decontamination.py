@@ -2,12 +2,13 @@
 
 A mask names the positions of a run of words that must agree; the others may
 differ. Runs of documents and items with equal hashes under a mask are hits.
-Around a hit, document and item are compared word by word, and the best stretch
-counts when it is long enough and agrees in enough of its words.
+Around a hit, document and item are compared word by word, and the longest
+stretch that agrees in enough of its words counts when it is long enough.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,12 @@ from pyspark.sql import functions as F
 from fxlake.llm.words import codes, run_hashes
 
 #: Positions that must agree: five words together, or five of seven with two left open.
+#: Every stretch of 11 words or more with four fifths of them agreeing has such a run.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 2, 3, 4, 6))
+#: Items of fewer words are also looked for by four words of five.
+SHORT, SHORT_MASKS = 11, ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
+#: Sums of shares may be off by this much.
+ROUNDING = 1e-9
 BLOCK_CHARS = 20_000_000
 OVERLAP = "array<struct<item_id:long,start:long,words:long,agreeing:long>>"
 
@@ -31,22 +37,23 @@ class Seeds:
         self.words = [codes(text) for _, text in items]
         self.min_words, self.agreement = min_words, agreement
         self.indexes = []
-        for mask in MASKS:
-            runs = [run_hashes(w, mask) for w in self.words]
+        for mask in MASKS + SHORT_MASKS:
+            sought = range(5, SHORT if mask in SHORT_MASKS else sys.maxsize)
+            runs = [run_hashes(w if len(w) in sought else w[:0], mask) for w in self.words]
             hashes = np.concatenate([*runs, np.zeros(0, "u8")])
             item = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
             place = np.concatenate([*(np.arange(len(r)) for r in runs), np.zeros(0, "i8")]).astype("i8")
             order = np.argsort(hashes, kind="stable")
-            self.indexes.append((hashes[order], item[order], place[order]))
+            if len(hashes):
+                self.indexes.append((mask, hashes[order], item[order], place[order]))
 
     def overlaps(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """Item, first word in the document, words and agreeing words of each overlap; one per item."""
         words, lines = codes(text), set()
-        for mask, (hashes, item, place) in zip(MASKS, self.indexes, strict=True):
+        for mask, hashes, item, place in self.indexes:
             runs = run_hashes(words, mask)
             first = np.searchsorted(hashes, runs, "left")
-            at = np.flatnonzero(hashes[np.minimum(first, len(hashes) - 1)] == runs) if len(hashes) else []
-            for w in at:
+            for w in np.flatnonzero(hashes[np.minimum(first, len(hashes) - 1)] == runs):
                 last = np.searchsorted(hashes, runs[w], "right")
                 lines.update((int(item[k]), int(w - place[k])) for k in range(first[w], last))
         best: dict[int, tuple[int, int, int]] = {}
@@ -57,18 +64,30 @@ class Seeds:
         return [(self.ids[i], *found) for i, found in sorted(best.items())]
 
     def stretch(self, document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
-        """The best agreeing stretch with item word 0 at document word ``shift``."""
+        """The longest stretch with enough agreeing words, item word 0 being at document word ``shift``.
+
+        Differing words at its ends are left out as far as the least length allows.
+        """
         begin = max(0, -shift)
         end = min(len(item), len(document) - shift)
         same = document[begin + shift:end + shift] == item[begin:end]
-        # A disagreeing word costs what makes a stretch at the wanted agreement worth nothing.
-        worth = np.concatenate([[0.0], np.cumsum(np.where(same, 1.0, -self.agreement / (1 - self.agreement)))])
-        lowest = np.minimum.accumulate(worth)
-        last = int(np.argmax(worth - lowest))
-        first = int(np.flatnonzero(worth[:last + 1] == lowest[last])[-1])
-        if last - first < min(self.min_words, len(item)):
+        least = min(self.min_words, len(item))
+        if len(same) < least or np.count_nonzero(same) < self.agreement * least - ROUNDING:
+            return None
+        # A stretch agrees in enough words when this sum is no lower at its end than at its start.
+        worth = np.concatenate([[0.0], np.cumsum(same - self.agreement)])
+        highest_after = np.maximum.accumulate(worth[::-1])[::-1]
+        ends = np.searchsorted(-highest_after, ROUNDING - worth, "right") - 1
+        lengths = ends - np.arange(len(ends))
+        longest = np.flatnonzero(lengths == lengths.max())
+        first = int(longest[np.argmax(worth[ends[longest]] - worth[longest])])
+        last = int(ends[first])
+        if last - first < least:
             return None
-        return begin + shift + first, last - first, int(same[first:last].sum())
+        agreeing = first + np.flatnonzero(same[first:last])
+        last = max(int(agreeing[-1]) + 1, first + least)
+        first = min(int(agreeing[0]), last - least)
+        return begin + shift + first, last - first, len(agreeing)
 
 
 def item_blocks(benchmark: DataFrame, item: str, text: str, block_chars: int) -> Iterator[list[tuple[int, str]]]:
