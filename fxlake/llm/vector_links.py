@@ -32,6 +32,16 @@ def matrix(vectors, width: int) -> np.ndarray:
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-300)
 
 
+def thin(vectors: np.ndarray, similarity: float) -> np.ndarray:
+    """The unit vectors that are less similar than this to every one kept before them."""
+    kept, n = np.zeros_like(vectors), 0
+    for v in vectors:
+        if not n or (kept[:n] @ v).max() < similarity:
+            kept[n] = v
+            n += 1
+    return kept[:n]
+
+
 def permutation(pivots: np.ndarray, length: int):
     """A function of a vector column: the numbers of the nearest pivots, nearest first."""
 
@@ -69,6 +79,8 @@ def similar_vectors(
     null or non-finite components link with nothing, nor do rows without a label.
     Repeated rows count as copies; rows without a key are left out. The number of
     pivots grows with the square root of the rows up to ``max_pivots``, so lists stay short.
+    Pivots are kept apart: among many inside one dense group, chance would decide which
+    are nearest to a vector, and linked vectors would share too few.
     """
     usable = F.col("label").isNotNull() & F.expr(
         "vector is not null and exists(vector, x -> x != 0)"
@@ -83,6 +95,7 @@ def similar_vectors(
     wanted = min(max_pivots, max(64, int(4 * math.sqrt(total))))
     chosen = [r[0] for r in nodes.where(in_sample(F.col("node"), wanted, total)).orderBy("node").select("vector").collect()]
     pivots = matrix(chosen, max(map(len, chosen), default=1)) if chosen else np.eye(1)
+    pivots = thin(pivots, 2 * similarity**2 - 1)  # twice the angle of a link
     width = pivots.shape[1]
 
     lists = materialise(nodes.withColumn("pivots", permutation(pivots, length)(F.col("vector"))), "pivot-orders")

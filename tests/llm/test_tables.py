@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +92,18 @@ def test_vectors_link_as_in_a_full_comparison(spark):
     assert vector_links.similar_vectors(table.limit(0), "vec_id", "embedding", "label").count() == 0
 
 
+def test_vectors_of_one_large_group_link(spark):
+    """A third of the vectors are close to one centre and all different."""
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(4500, 24))
+    vectors[:1500] = vectors[0] + rng.normal(size=(1500, 24)) * 0.14 * np.linalg.norm(vectors[0]) / 24**0.5
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    wanted = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, 0, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, label int, embedding array<double>")
+    got = {r["vec_id"]: r["n_links"] for r in vector_links.similar_vectors(table, "vec_id", "embedding", "label").collect()}
+    assert sum(got.values()) >= 0.99 * wanted.sum() > 100_000 and all(got[i] <= n for i, n in enumerate(wanted))
+
+
 def test_pages_come_back_from_their_archives(spark, workdir):
     same = "<p>é</p>" * 20
     rows = [(3, "http://a/é b", same), (1, None, same), (2, "http://a", None), (4, "x\ny", ""), (5, "u", "short"), (6, "u", "short"), (7, "u", same)]
