@@ -3,7 +3,8 @@
 The patterns find addresses, card and phone numbers in their usual form. The
 field labels tokens by their shape and neighbours and finds variants that the
 patterns miss. It is trained on a small table of labelled examples. Every kind
-holds a digit or a spelled-out dot, so the field reads the surroundings of those.
+holds a digit, a spelled-out dot, or a dotted name after a spelled-out or detached
+at sign, so the field reads the surroundings of those.
 """
 
 from __future__ import annotations
@@ -25,6 +26,14 @@ Contact [email sam (at) example (dot) com] for the keys.
 My address is [email lee_7 at mail dot example dot net], thanks.
 Mail [email kim [at] example [dot] edu] or come by.
 Send it to [email pat@example.com] and wait.
+Write to [email jane at example.org] before noon.
+Contact [email sam (at) example.com] for the keys.
+Mail [email kim [at] mail.example.edu] or come by.
+My address is [email lee.roe at example.net], thanks.
+Ask [email pat @ example.com] for a copy.
+Look at example.org for the rest.
+The notes are at www.example.com now.
+More is found at example.net, they say.
 He met ann at the station and spoke at length.
 We looked at example 4 and at page 12 of the book.
 There is a dot at the end of line 7.
@@ -34,6 +43,7 @@ Ring [phone 415 555 0162] today.
 Phone: [phone 303.555.0119] or come by.
 Try [phone +44 20 7946 0958] instead.
 Call [phone (988) 555-0175], then wait.
+Call [phone +1 (312) 555-0188] 204417733 at noon.
 The order 4411 was sent in 2019 with 12 parts.
 Licensed under version 2.0 and version 3.1 of the terms.
 Between 1990 and 2004 prices rose by 12.5 percent.
@@ -56,8 +66,12 @@ Read pages 212 to 555 and note 0143.
 """
 
 _TOKEN = re.compile(r"\w+|[^\w\s]")
-_ANCHOR = re.compile(r"[0-9]+|\b[Dd][Oo][Tt]\b")
-_SPELLED = re.compile(r"(?:@|\bat\b).*\bdot\b", re.I)
+_ANCHOR = re.compile(r"[0-9]+|\b[Dd][Oo][Tt]\b|(?:\b[Aa][Tt]\b|@)(?=[\s)\]}>]{0,4}[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)*?\.[A-Za-z]{2})")
+_SPELLED = re.compile(r"(?:@|\bat\b).*(?:\bdot\b|\.[a-z]{2})", re.I)
+#: Words before "at" and the name of a site where no address is meant.
+_PLACED = frozenset(
+    "is are was were be been look looks looked looking see seen find found available hosted live lives work works worked"
+    " working read online more it them us me here there site page pages published posted listed sold".split())
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -110,6 +124,8 @@ def shape(token: str) -> str:
     low = token.lower()
     if low in ("at", "dot"):
         return low
+    if low in _PLACED:
+        return "placed"
     if token.isalpha():
         return "word"
     return "mixed" if len(token) > 1 or token.isalnum() or token == "_" else token

@@ -85,6 +85,9 @@ def test_field_finds_spelled_out_data_and_leaves_numbers_alone():
     found = lambda text: [(k, text[a:b]) for k, a, b in personal_data.likely_spans(text, field, [])]
     assert found("Reach me at (303) 555-0127 tonight.") == [("phone", "(303) 555-0127")]
     assert found("Licensed under version 2.0 since 1999, with 300 parts.") == []
+    for address in ("jane (at) example.org", "jane at example.org", "ann.lee [at] mail.example.com", "jane @ example.org"):
+        assert found(f"Please write to {address} about the keys.") == [("email", address)]
+    assert found("Please look at example.org about the keys.") == []
     assert personal_data.redact("ab cd", [("ip", 0, 2), ("card", 1, 3)]) == "[ip]cd"
 
 
