@@ -142,8 +142,9 @@ def learn_lexicon(labelled: DataFrame, text: str, label: str, least: int = 8, pu
     An occurrence is a word with the one before it, so copies of a text add
     nothing. An entry needs ``least`` of them and a share of ``purity``. Entries
     are weighted by the log odds of that share, misspelled forms by the odds at
-    which words one edit away occur in toxic texts. Without toxic texts the
-    lexicon is empty.
+    which words one edit away occur in toxic texts. Stems match as written only,
+    so words that are frequent enough keep an entry beside their stem, for their
+    misspelled forms. Without toxic texts the lexicon is empty.
     """
     words = F.regexp_extract_all(F.lower(F.col(text)), F.lit(f"({WORD})"))
     pairs = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull()).select(
@@ -160,15 +161,16 @@ def learn_lexicon(labelled: DataFrame, text: str, label: str, least: int = 8, pu
                                       lambda n: F.substring("w", F.lit(1), n))).alias("w"), "toxic", "clean")
         .groupBy("w").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count("*").alias("words"))
         .where(pure & (F.col("words") >= 5)).collect())]
-    chosen: dict[str, tuple[bool, int, int]] = {}
+    chosen: dict[str, tuple[int, int]] = {}
     for stem, toxic, clean in sorted(stems, key=lambda s: (len(s[0]), s[0])):
         if not any(stem[:n] in chosen for n in range(STEM, len(stem))):
-            chosen[stem] = (True, toxic, clean)
+            chosen[stem] = (toxic, clean)
+    terms = [(stem, True, *counts) for stem, counts in chosen.items()]
     for word, toxic, clean in whole:
-        if not any(word[:n] in chosen for n in range(STEM, len(word) + 1)):
-            chosen[word] = (False, toxic, clean)
+        if len(word) >= MISSPELLED or word not in chosen:
+            terms.append((word, False, toxic, clean))
     odds = lambda toxic, clean: max(0.0, math.log((toxic + 0.5) / (clean + 0.5)) + 2.0)
-    entries = [Entry(w, stem, odds(t, c), 0.0) for w, (stem, t, c) in sorted(chosen.items())]
+    entries = [Entry(w, stem, odds(t, c), 0.0) for w, stem, t, c in sorted(terms)]
     return [Entry(e.text, e.stem, e.weight, odds(*near)) for e, near in zip(entries, _near(seen, entries), strict=True)]
 
 
@@ -177,6 +179,9 @@ def _near(seen: DataFrame, entries: list[Entry]) -> list[tuple[float, float]]:
     words = [e.text for e in entries if not e.stem and len(e.text) >= MISSPELLED]
     if not words:
         return [(0, 9)] * len(entries)
+    stems = [e.text for e in entries if e.stem]
+    for n in sorted(set(map(len, stems))):  # words that a stem covers are no misspelled forms
+        seen = seen.where(~F.substring("w", 1, n).isin([t for t in stems if len(t) == n]))
     near = {r.entry: (r.toxic, r.clean) for r in (
         seen.select("*", F.explode(F.array(*map(F.lit, words))).alias("entry"))
         .where((F.abs(F.length("w") - F.length("entry")) <= 1) & (F.col("w") != F.col("entry")))

@@ -157,6 +157,17 @@ def test_rules_and_lexicon_separate_made_up_labels(spark, documents):
     assert odd.where("s is null or s < 0 or s > 1").count() == 0
 
 
+def test_misspelled_words_of_a_family_are_found(spark):
+    """Made-up insults that share a beginning."""
+    family = ["gramble", "grambles", "grambled", "grambler", "grambling"]
+    rows = [(f"w{i} {w}", 1) for i in range(12) for w in family] + [(f"w{i} w{i + 1} plain", 0) for i in range(60)]
+    entries = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"), "text", "label")
+    assert any(e.stem and "gramble".startswith(e.text) for e in entries)
+    automaton = toxicity.Automaton(entries)
+    assert automaton.weight("grxmble") > 0 and automaton.weight("plain") == 0
+    assert toxicity.score("you grxmble and gramvler", automaton) >= 0.7
+
+
 def test_personal_data_column(documents):
     found = documents.select("doc_id", personal_data.personal_data()(F.col("text")).alias("p")).select("p.*")
     assert found.where("size(spans) > 0").count() == 0 and found.where("redacted is null").count() == 1
