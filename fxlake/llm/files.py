@@ -25,3 +25,10 @@ def open_ranges(uri: str):
     """A file open for reading at any position."""
     store, path = locate(uri)
     return store.open_input_file(path)
+
+
+def listed(uri: str, ending: str) -> list[str]:
+    """The files of a folder with this ending, in order of their names."""
+    store, path = locate(uri)
+    found = store.get_file_info(fs.FileSelector(path))
+    return [f"{uri.rstrip('/')}/{f.base_name}" for f in sorted(found, key=lambda f: f.path) if f.base_name.endswith(ending)]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.llm import (
+    byte_pairs,
     decontamination,
     ngram_join,
     packing,
@@ -127,3 +128,12 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         read(spark, tables_dir, "pages"), "page_id", "url", "html", new_work_dir(spark, "pages"))
     return web_archive.read_packages(packages).select(
         F.col("page").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def encode_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as byte-pair ids, and the digest of what they decode to."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_pairs.encode_texts(read(spark, tables_dir, "documents"), "doc_id", "text", ranks)
+    return encoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decoded(ranks)("ids"), 256).alias("decoded_sha256"))

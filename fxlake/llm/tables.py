@@ -21,9 +21,14 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     Cuts the lineage: later stages read the written table, so a lost executor
     costs one read instead of a recomputation.
     """
+    return materialise_at(df, purpose)[0]
+
+
+def materialise_at(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """As ``materialise``, with the folder of the Parquet files."""
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
 def in_sample(key: Column, rows: int, total: int) -> Column:
