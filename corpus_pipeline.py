@@ -16,7 +16,7 @@ from fxlake.llm.tables import materialise, read
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the rule ensemble scores 0.5 or more."""
+    """Keep the documents that the rule ensemble scores 0.5 or more; null texts are scored as empty ones."""
     model = learn_quality(docs, read(spark, sf_dir, "labels"))
     rows = docs.select(F.struct("*").alias("_row"), F.col("text").alias("_text"))
     # Exploding the decision keeps the optimizer from moving it below the statistics, which
@@ -27,27 +27,32 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of alike ones; of repeated rows one stays."""
-    dropped = ngram_join.similar_documents(docs, "doc_id", "text").where("class_id < doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """Keep the first document, by id and text, of every group of alike ones.
+
+    An id may stand on several texts, or be null: a document is known by both its id
+    and its text. Of rows that repeat both, one stays; texts without words are kept.
+    """
+    rows = docs.select(F.struct("*").alias("_row"), F.struct("doc_id", F.md5("text").alias("text")).alias("_key"), F.col("text").alias("_text"))
+    dropped = ngram_join.similar_documents(rows, "_key", "_text").where("class_id < _key").select("_key")
+    return rows.join(dropped, "_key", "left_anti").dropDuplicates(["_key"]).select("_row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of a benchmark item."""
+    """Drop the documents that hold a passage of a benchmark item; null and empty texts hold none."""
     overlaps = decontamination.benchmark_overlaps(
         read(spark, sf_dir, "benchmark"), "item_id", "text", F.col("text"))
-    return docs.withColumn("_overlaps", overlaps).where(F.size("_overlaps") == 0).select(docs.columns)
+    return docs.select(F.struct("*").alias("_row"), overlaps.alias("_overlaps")).where(F.size("_overlaps") == 0).select("_row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and bring the number of characters up to date."""
-    found = docs.withColumn("_text", personal_data.personal_data()(F.col("text"))["redacted"])
+    """Replace personal data by its kind, and bring the number of characters up to date; null texts stay null."""
+    found = docs.select(F.struct("*").alias("_row"), personal_data.personal_data()(F.col("text"))["redacted"].alias("_text"))
     changed = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
-    return found.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns])
+    return found.select(*[changed.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in sequences of 2,048 tokens."""
+    """Place every document in sequences of 2,048 tokens, repeated ids and null texts too."""
     return packing.pack_documents(docs, "doc_id", "text", tokenizer_file("byte_bpe_50k.json"), 0, 2048)
 
 
