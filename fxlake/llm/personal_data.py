@@ -231,13 +231,20 @@ def likely_spans(text: str, model: Field, known: list[Span], around: int = 40) -
             k += 1
         if k < len(covered) and covered[k][0] < m.end():
             continue
-        if parts and m.start() - around <= parts[-1][1]:
-            parts[-1][1] = m.end() + around
+        done = parts[-1][1] if parts else 0
+        begin, end = max(done, m.start() - around), max(done, min(len(text), m.end() + around))
+        # No part begins or ends inside a name, however long.
+        while begin > done and not text[begin - 1].isspace():
+            begin -= 1
+        while end < len(text) and not text[end].isspace():
+            end += 1
+        if parts and begin <= done:
+            parts[-1][1] = end
         else:
-            parts.append([m.start() - around, m.end() + around])
+            parts.append([begin, end])
     found = []
     for begin, end in parts:
-        tokens = [m for m in _TOKEN.finditer(text, max(0, begin), min(end, len(text)))]
+        tokens = [m for m in _TOKEN.finditer(text, begin, end)]
         labels = model.decode([m[0] for m in tokens])
         for i, label in enumerate(labels):
             if label[:1] == "B":
