@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.llm.memory import Remembered
+from fxlake.llm.memory import Remembered, keep_only
 
 #: Cuts a text into the pieces that are encoded on their own.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,8 +63,8 @@ class BytePairs:
                     self.at.append(None)
             self.at[node] = rank
         self.longest = max(map(len, self.made))
-        self.neighbours = Remembered(16 << 20)
-        self.pieces = Remembered(96 << 20)
+        self.neighbours = Remembered(32 << 20)
+        self.pieces = Remembered(128 << 20)
 
     def apart(self, left: int, right: int) -> bool:
         """Whether merging leaves two tokens side by side.
@@ -124,7 +124,8 @@ class BytePairs:
         for piece in self.split.findall(text or ""):
             ids = known.get(piece)
             if ids is None:
-                ids = known.add(piece, self.piece(piece), 200 + 4 * len(piece) + 4 * len(piece.encode()))
+                ids = known.older.get(piece) or self.piece(piece)
+                known.add(piece, ids, 200 + len(piece) + len(ids))
             out.append(ids)
         return b"".join(out)
 
@@ -187,32 +188,46 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
-@lru_cache(maxsize=2)
-def byte_pairs(path: str, pattern: str = PIECES) -> BytePairs:
-    """One vocabulary per file and Python process."""
+@lru_cache(maxsize=1)
+def _byte_pairs(path: str, pattern: str) -> BytePairs:
     return BytePairs(read_ranks(path), pattern)
 
 
-def encode_texts(documents: DataFrame, key: str, text: str, ranks: str, pattern: str = PIECES) -> DataFrame:
+def byte_pairs(path: str, pattern: str = PIECES) -> BytePairs:
+    """The vocabulary of a file, one per Python process."""
+    held = _byte_pairs(path, pattern)
+    keep_only(held.pieces, held.neighbours)
+    return held
+
+
+def encode_texts(
+    documents: DataFrame, key: str, text: str, ranks: str, pattern: str = PIECES, decode: bool = False
+) -> DataFrame:
     """Per row: key and ``ids`` (binary, little-endian unsigned 32-bit) of the whole text.
 
+    With ``decode`` also the bytes that the ids stand for (``decoded``), for comparison.
+
     Null and empty texts have no ids. Every row is kept, with null and repeated
     keys too; other columns are left out, and an empty table stays empty.
     ``ranks`` is a vocabulary file that every worker can open.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_pairs(ranks, pattern).encode
+        pairs = byte_pairs(ranks, pattern)
         for batch in batches:
             first, held, ids = 0, 0, []
             for row, value in enumerate(batch.column(1)):
-                ids.append(encode(value.as_py()))
+                ids.append(pairs.encode(value.as_py()))
                 held += len(ids[-1])
                 if held >= BATCH_BYTES or row + 1 == batch.num_rows:
-                    yield pa.record_batch({key: batch.column(0).slice(first, len(ids)), "ids": pa.array(ids, pa.binary())})
+                    columns = {key: batch.column(0).slice(first, len(ids)), "ids": pa.array(ids, pa.binary())}
+                    if decode:
+                        columns["decoded"] = pa.array(map(pairs.decode, ids), pa.binary())
+                    yield pa.record_batch(columns)
                     first, held, ids = row + 1, 0, []
 
-    return documents.select(key, text).mapInArrow(run, f"`{key}` {documents.schema[key].dataType.simpleString()}, ids binary")
+    kind = documents.schema[key].dataType.simpleString()
+    return documents.select(key, text).mapInArrow(run, f"`{key}` {kind}, ids binary" + ", decoded binary" * decode)
 
 
 def decoded(ranks: str, pattern: str = PIECES):

@@ -132,8 +132,8 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as byte-pair ids, and the digest of what they decode to."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_pairs.encode_texts(read(spark, tables_dir, "documents"), "doc_id", "text", ranks)
+    encoded = byte_pairs.encode_texts(
+        read(spark, tables_dir, "documents"), "doc_id", "text", tokenizer_file("byte_bpe_multi_50k.tiktoken"), decode=True)
     return encoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decoded(ranks)("ids"), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -7,21 +7,25 @@ import re
 import numpy as np
 import xxhash
 
+from fxlake.llm.memory import Remembered
+
 _WORD = re.compile(r"\w+")
-REMEMBERED = 500_000
+#: Bytes of remembered words per process, and about what one takes.
+LIMIT, ENTRY = 80 << 20, 160
 
 
-class WordCodes(dict):
+class WordCodes(Remembered):
     """Code of every word seen, computed once per process; codes are equal everywhere and never 0."""
 
     def __missing__(self, word: str) -> int:
         code = xxhash.xxh3_64_intdigest(word) or 1
-        if len(self) < REMEMBERED:
+        if self.held < self.limit:
             self[word] = code
+            self.held += ENTRY
         return code
 
 
-CODES = WordCodes()
+CODES = WordCodes(LIMIT)
 
 
 def split(text: str | None) -> list[str]:
