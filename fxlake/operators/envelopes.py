@@ -86,6 +86,16 @@ def clock_columns(run_date=None, clock=None) -> tuple[Column, Column]:
     return ts, ingest
 
 
+def header_date_text(value: Column | str) -> Column:
+    """The text of ``meta.last_updated_at``, without blanks around it; null where the payload has none.
+
+    A value that is not exactly one JSON object has no header.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    header = F.try_variant_get(F.try_parse_json(value), "$.meta.last_updated_at", "string")
+    return F.trim(F.when(is_single_json_document(value) & starts_as_object(value), header))
+
+
 def classify_envelopes(envelopes: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``status``, ``reason``, ``header_ts``, ``header_date`` and ``rates`` to each envelope.
 

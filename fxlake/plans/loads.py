@@ -38,9 +38,9 @@ from fxlake.session import configure, new_work_dir
 from fxlake.sinks import archive
 from fxlake.sinks.tables import (
     append_table,
-    current_version,
+    create_table,
+    new_name,
     overwrite_partitions,
-    read_versioned_table,
     replace_table,
     write_quarantine,
 )
@@ -65,8 +65,10 @@ class RunClock:
         return cls(clock, run_date or clock.date())
 
 
-def _rates(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RATES.fields])
+def classify_once(classified: DataFrame) -> DataFrame:
+    """Keep the parsed payloads for both outputs of a load, with the raw text of rejected ones only."""
+    raw = F.when(F.col("status") == "rejected", F.col("value"))
+    return classified.withColumn("value", raw).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # --- daily envelopes ---------------------------------------------------------
@@ -74,18 +76,19 @@ def _rates(df: DataFrame) -> DataFrame:
 
 def load_daily_rates(
     envelopes: DataFrame,
-    table_root: str,
+    table: str,
     quarantine_root: str,
     run: RunClock | None = None,
     base_currency: str = env_ops.DEFAULT_BASE,
-) -> str:
-    """Validate envelopes, quarantine rejects and append their rate rows; returns the version."""
+) -> None:
+    """Validate envelopes, quarantine rejects and append their rate rows to the catalogue table ``table``."""
     run = run or RunClock.now()
-    classified = env_ops.classify_envelopes(envelopes).persist(StorageLevel.MEMORY_AND_DISK)
+    create_table(envelopes.sparkSession, table, schemas.RATES, PARTITION)
+    classified = classify_once(env_ops.classify_envelopes(envelopes))
     try:
         write_quarantine(env_ops.rejected_envelopes(classified), quarantine_root)
         rows = env_ops.envelope_rate_rows(classified, run.run_date, run.clock, base_currency)
-        return append_table(_rates(rows), table_root, schemas.RATES, PARTITION, CLUSTER)
+        append_table(rows, table, CLUSTER)
     finally:
         classified.unpersist()
 
@@ -103,18 +106,19 @@ def daily_rows(
 
 def load_historical_rates(
     payloads: DataFrame,
-    table_root: str,
+    table: str,
     quarantine_root: str,
     run: RunClock | None = None,
     base_currency: str = env_ops.DEFAULT_BASE,
-) -> str:
+) -> None:
     """Scrub and validate history payloads, quarantine rejects, and replace the rate table."""
     run = run or RunClock.now()
-    classified = hist_ops.classify_history(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    create_table(payloads.sparkSession, table, schemas.RATES, PARTITION)
+    classified = classify_once(hist_ops.classify_history(payloads).drop("scrubbed"))
     try:
         write_quarantine(hist_ops.rejected_history(classified), quarantine_root)
         rows = hist_ops.history_rate_rows(classified, run.run_date, run.clock, base_currency)
-        return replace_table(_rates(rows), table_root, PARTITION, CLUSTER)
+        replace_table(rows, table, CLUSTER)
     finally:
         classified.unpersist()
 
@@ -122,19 +126,20 @@ def load_historical_rates(
 def rebuild_rates_table(
     payloads: DataFrame,
     envelopes: DataFrame,
-    table_root: str,
+    table: str,
     quarantine_root: str,
     run: RunClock | None = None,
-) -> str:
+) -> None:
     """Replace the rate table from history payloads, then append every daily envelope.
 
-    Both parts are written into the new version before it is committed, so a
+    Both parts are written before the table moves to its new folder, so a
     failure at any point keeps the previous table and a rerun gives the same
     table rather than a doubled one.
     """
     run = run or RunClock.now()
-    hist = hist_ops.classify_history(payloads).persist(StorageLevel.MEMORY_AND_DISK)
-    env = env_ops.classify_envelopes(envelopes).persist(StorageLevel.MEMORY_AND_DISK)
+    create_table(payloads.sparkSession, table, schemas.RATES, PARTITION)
+    hist = classify_once(hist_ops.classify_history(payloads).drop("scrubbed"))
+    env = classify_once(env_ops.classify_envelopes(envelopes))
     try:
         write_quarantine(
             hist_ops.rejected_history(hist).select(
@@ -150,7 +155,7 @@ def rebuild_rates_table(
         rows = hist_ops.history_rate_rows(hist, run.run_date, run.clock).unionByName(
             env_ops.envelope_rate_rows(env, run.run_date, run.clock)
         )
-        return replace_table(_rates(rows), table_root, PARTITION, CLUSTER)
+        replace_table(rows, table, CLUSTER)
     finally:
         hist.unpersist()
         env.unpersist()
@@ -170,19 +175,20 @@ def newest_names_document(payloads: DataFrame) -> DataFrame:
     )
 
 
-def load_currency_details(payloads: DataFrame, table_root: str) -> str:
+def load_currency_details(payloads: DataFrame, table: str) -> None:
     """Replace the currency dimension with the newest landed currency-detail document.
 
     Fails (raising :class:`LoadRejected`) without touching the table when the
     document is invalid JSON, lacks ``data`` or an entry lacks an attribute.
     """
+    create_table(payloads.sparkSession, table, schemas.CURRENCIES)
     doc = name_ops.classify_names(newest_names_document(payloads)).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
         if doc.where(~F.col("accepted")).limit(1).count() > 0:
             raise LoadRejected("newest currency-detail document is invalid; dimension kept")
-        return replace_table(name_ops.currency_rows(doc), table_root)
+        replace_table(name_ops.currency_rows(doc), table)
     finally:
         doc.unpersist()
 
@@ -200,60 +206,54 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("currency_month", F.trunc("currency_date", "month"))
 
 
-def build_merged_table(rates: DataFrame, table_root: str) -> str:
+def build_merged_table(rates: DataFrame, table: str) -> None:
     """Create (or fully replace) the deduplicated rate table from a rate table."""
-    cur = latest_per_key(rates, positive_only=False)
-    return replace_table(_with_month(cur), table_root, MERGED_PARTITION, MERGED_CLUSTER)
+    create_table(rates.sparkSession, table, MERGED_SCHEMA, MERGED_PARTITION)
+    replace_table(_with_month(latest_per_key(rates, positive_only=False)), table, MERGED_CLUSTER)
 
 
-def read_merged_table(spark: SparkSession, table_root: str) -> DataFrame:
-    return read_versioned_table(spark, table_root, MERGED_SCHEMA).select(*schemas.RATE_COLUMNS)
+def read_merged_table(spark: SparkSession, table: str) -> DataFrame:
+    return spark.table(table).select(*schemas.RATE_COLUMNS)
 
 
 def merge_daily_into_rates(
     envelopes: DataFrame,
-    table_root: str,
+    table: str,
     quarantine_root: str,
     run: RunClock | None = None,
     base_rates: DataFrame | None = None,
-) -> str:
-    """Upsert the envelopes' rows into the deduplicated rate table at ``table_root``.
+) -> None:
+    """Upsert the envelopes' rows into the deduplicated rate table ``table``.
 
     A key quoted by any envelope takes the row of the latest landed envelope
     (ties: larger id); other keys keep their current row.  Existing and new rows
     meet in one aggregation on the key (map-side partial), no join.
 
     Only the currency months that the new rows touch are read and written anew,
-    and one commit puts them in place; the rest of the table is left as it is.
-    When the table does not exist yet it is created in the same pass from
-    ``base_rates`` (a rate table with any number of rows per key).  The envelopes
-    are classified once and cached for the quarantine and the merge.
+    each as a whole; the rest of the table is left as it is.  With ``base_rates`` (a
+    rate table with any number of rows per key) the table is built anew from those
+    and the envelopes in one pass.  The envelopes are classified once for the
+    quarantine and the merge.
     """
     run = run or RunClock.now()
     spark = envelopes.sparkSession
-    classified = env_ops.classify_envelopes(envelopes).persist(StorageLevel.MEMORY_AND_DISK)
+    create_table(spark, table, MERGED_SCHEMA, MERGED_PARTITION)
+    classified = classify_once(env_ops.classify_envelopes(envelopes))
     try:
         write_quarantine(env_ops.rejected_envelopes(classified), quarantine_root)
         new_rows = env_ops.envelope_rate_rows(
             classified, run.run_date, run.clock, keep=["envelope_id", "landed_at"]
         )
-        if current_version(spark, table_root) is None:
-            base = base_rates if base_rates is not None else spark.createDataFrame([], schemas.RATES)
-            usable = base.where("currency_date IS NOT NULL AND exchange_rate IS NOT NULL")
-            merged = _merge_rows(usable, new_rows)
-            return replace_table(
-                _with_month(_rates(merged)), table_root, MERGED_PARTITION, MERGED_CLUSTER
-            )
+        if base_rates is not None:
+            usable = base_rates.where("currency_date IS NOT NULL AND exchange_rate IS NOT NULL")
+            replace_table(_with_month(_merge_rows(usable, new_rows)), table, MERGED_CLUSTER)
+            return
         months = (
             new_rows.select(F.trunc("currency_date", "month").alias("currency_month")).distinct()
         )
-        touched = read_versioned_table(spark, table_root, MERGED_SCHEMA).join(
-            months, "currency_month", "left_semi"
-        )
+        touched = spark.table(table).join(months, "currency_month", "left_semi")
         merged = _merge_rows(touched.select(*schemas.RATE_COLUMNS), new_rows)
-        return overwrite_partitions(
-            _with_month(_rates(merged)), table_root, MERGED_SCHEMA, MERGED_PARTITION, MERGED_CLUSTER
-        )
+        overwrite_partitions(_with_month(merged), table, MERGED_CLUSTER)
     finally:
         classified.unpersist()
 
@@ -290,7 +290,7 @@ def _merge_rows(current_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
 def backfill_history(
     ranges: DataFrame,
     responses: DataFrame,
-    table_root: str,
+    table: str,
     staging_dir: str,
     run: RunClock | None = None,
 ) -> DataFrame:
@@ -313,7 +313,8 @@ def backfill_history(
         "exchange_rate",
         F.lit(run.run_date).cast("date").alias("ingest_date"),
     )
-    append_table(stamped, table_root, schemas.RATES, PARTITION, CLUSTER)
+    create_table(spark, table, schemas.RATES, PARTITION)
+    append_table(stamped, table, CLUSTER)
     return staged
 
 
@@ -348,33 +349,41 @@ def scrub_payloads(payloads: DataFrame, output_dir: str) -> None:
 def _work(spark: SparkSession, name: str) -> tuple[str, str]:
     configure(spark)
     work = new_work_dir(spark, name)
-    return f"{work}/table", f"{work}/quarantine"
+    return f"{work}/files", f"{work}/quarantine"
+
+
+def _new_table(spark: SparkSession, name: str, schema: T.StructType, partition_by: list[str] | None = None) -> tuple[str, str]:
+    """A new table with its files in a folder of this run, and the folder for rejected rows."""
+    files, quarantine = _work(spark, name)
+    table = new_name(name.replace("-", "_"))
+    create_table(spark, table, schema, partition_by, files)
+    return table, quarantine
 
 
 def run_load_daily_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the landed daily envelopes to a new rate table; returns the table."""
-    table, quarantine = _work(spark, "load-daily")
+    table, quarantine = _new_table(spark, "load-daily", schemas.RATES, PARTITION)
     load_daily_rates(read_payload_table(spark, tables_dir, "rate_envelopes"), table, quarantine)
-    return read_versioned_table(spark, table, schemas.RATES)
+    return spark.table(table)
 
 
 def run_load_historical_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace a rate table from the landed history payloads; returns the table."""
-    table, quarantine = _work(spark, "load-history")
+    table, quarantine = _new_table(spark, "load-history", schemas.RATES, PARTITION)
     load_historical_rates(read_payload_table(spark, tables_dir, "history_payloads"), table, quarantine)
-    return read_versioned_table(spark, table, schemas.RATES)
+    return spark.table(table)
 
 
 def run_rebuild_rates_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild a rate table from all landed history payloads and daily envelopes."""
-    table, quarantine = _work(spark, "rebuild")
+    table, quarantine = _new_table(spark, "rebuild", schemas.RATES, PARTITION)
     rebuild_rates_table(
         read_payload_table(spark, tables_dir, "history_payloads"),
         read_payload_table(spark, tables_dir, "rate_envelopes"),
         table,
         quarantine,
     )
-    return read_versioned_table(spark, table, schemas.RATES)
+    return spark.table(table)
 
 
 def run_load_currency_details(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -382,17 +391,17 @@ def run_load_currency_details(spark: SparkSession, tables_dir: str) -> DataFrame
 
     An invalid newest document leaves the (new, empty) dimension unchanged.
     """
-    table, _ = _work(spark, "load-names")
+    table, _ = _new_table(spark, "load-names", schemas.CURRENCIES)
     try:
         load_currency_details(read_payload_table(spark, tables_dir, "name_payloads"), table)
     except LoadRejected:
         pass
-    return read_versioned_table(spark, table, schemas.CURRENCIES)
+    return spark.table(table)
 
 
 def run_merge_daily_into_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the landed envelopes into the deduplicated form of the rate table."""
-    table, quarantine = _work(spark, "merge")
+    table, quarantine = _new_table(spark, "merge", MERGED_SCHEMA, MERGED_PARTITION)
     merge_daily_into_rates(
         read_payload_table(spark, tables_dir, "rate_envelopes"),
         table,
@@ -404,12 +413,12 @@ def run_merge_daily_into_rates(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill rate rows from requests and captured historical responses."""
-    table, _ = _work(spark, "backfill")
+    table, _ = _new_table(spark, "backfill", schemas.RATES, PARTITION)
     return backfill_history(
         read_table(spark, tables_dir, "backfill_ranges"),
         read_payload_table(spark, tables_dir, "rate_responses"),
         table,
-        table + "-staged",
+        new_work_dir(spark, "staged"),
     )
 
 
@@ -437,15 +446,15 @@ def run_archive_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_replay_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive envelopes by day, then load the archived envelopes again as rate rows."""
-    root, quarantine = _work(spark, "replay")
+    root, _ = _work(spark, "replay-archive")
+    table, quarantine = _new_table(spark, "replay", schemas.RATES, PARTITION)
     archive.archive_daily(read_payload_table(spark, tables_dir, "rate_envelopes"), root)
     archived = archive.read_daily_archive(spark, root).select(
         "envelope_id", F.lit("archive").alias("object_name"),
         F.lit(None).cast("timestamp").alias("landed_at"), "value",
     )
-    table = root + "-rates"
     load_daily_rates(archived, table, quarantine)
-    return read_versioned_table(spark, table, schemas.RATES)
+    return spark.table(table)
 
 
 def run_scrub_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

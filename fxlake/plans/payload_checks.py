@@ -20,7 +20,7 @@ from fxlake.operators import responses as resp_ops
 from fxlake.plans.loads import RunClock, daily_rows
 from fxlake.schemas import CURRENCIES, CURRENCY_ATTRIBUTES
 from fxlake.session import configure, new_work_dir
-from fxlake.sinks.tables import read_versioned_table, replace_table
+from fxlake.sinks.tables import create_table, new_name, replace_table
 from fxlake.sources.tables import read_payload_table, read_table
 
 
@@ -306,34 +306,35 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
-def scd2_currency_details(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+def scd2_currency_details(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Slowly changing history of each code's attributes with validity intervals.
 
-    Merges the landed snapshots into the history table at ``table_root`` (a new
-    one by default) and returns it.
+    Merges the landed snapshots into the history table ``table`` (a new one by
+    default) and returns it.
     """
     payloads = _p(spark, tables_dir, "name_payloads")
-    root = table_root or new_work_dir(spark, "currency-history")
-    merge_currency_history(payloads, root)
-    return read_currency_history(spark, root)
+    if table is None:
+        table = new_name("currency_history")
+        create_table(spark, table, HISTORY_SCHEMA, folder=new_work_dir(spark, "currency-history"))
+    merge_currency_history(payloads, table)
+    return read_currency_history(spark, table)
 
 
-def read_currency_history(spark: SparkSession, table_root: str) -> DataFrame:
-    table = read_versioned_table(spark, table_root, HISTORY_SCHEMA)
-    return table.where("currency_code IS NOT NULL").drop("merged_until", "merged_payload")
+def read_currency_history(spark: SparkSession, table: str) -> DataFrame:
+    return spark.table(table).where("currency_code IS NOT NULL").drop("merged_until", "merged_payload")
 
 
-def merge_currency_history(payloads: DataFrame, table_root: str) -> None:
+def merge_currency_history(payloads: DataFrame, table: str) -> None:
     """Merge the snapshots that landed after the last merged one into the history table.
 
     All new snapshots are merged in one pass: the open versions take part as the
     snapshot before them and keep their start, closed ones stay as they are.  A
-    row without a currency code records, in the same commit, the last snapshot
-    merged, so a run without newer snapshots changes nothing.
+    row without a currency code records the last snapshot merged with them, so a run without newer snapshots changes nothing.
     """
     spark = payloads.sparkSession
-    table = read_versioned_table(spark, table_root, HISTORY_SCHEMA)
-    last = table.where("currency_code IS NULL").select("merged_until", "merged_payload").first()
+    create_table(spark, table, HISTORY_SCHEMA)
+    stored = spark.table(table)
+    last = stored.where("currency_code IS NULL").select("merged_until", "merged_payload").first()
     if last is not None:
         until, payload = F.lit(last.merged_until), F.lit(last.merged_payload)
         landed = F.col("landed_at")
@@ -342,7 +343,7 @@ def merge_currency_history(payloads: DataFrame, table_root: str) -> None:
     newest = snaps.agg(F.max(F.struct("landed_at", "payload_id")).alias("m")).first().m
     if newest is None:
         return
-    history = table.where("currency_code IS NOT NULL").drop("merged_until", "merged_payload")
+    history = stored.where("currency_code IS NOT NULL").drop("merged_until", "merged_payload")
     current = history.where("is_current")
     # A start of its own per code: the open versions began with different snapshots.
     began = current.select("currency_code", F.col("valid_from").alias("_began"))
@@ -358,7 +359,7 @@ def merge_currency_history(payloads: DataFrame, table_root: str) -> None:
     mark = spark.range(1).select(
         F.lit(newest.landed_at).alias("merged_until"), F.lit(newest.payload_id).alias("merged_payload"))
     rows = history.where("NOT is_current").unionByName(versions).unionByName(mark, allowMissingColumns=True)
-    replace_table(rows.select(*[F.col(f.name).cast(f.dataType) for f in HISTORY_SCHEMA]), table_root)
+    replace_table(rows, table)
 
 
 def scd2_from_entries(snaps: DataFrame, entries: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from fxlake.plans.loads import CLUSTER, PARTITION, RunClock
 from fxlake.plans.reports import DEFAULT_CODES, DEFAULT_MONTH, DEFAULT_WINDOW, in_window
 from fxlake.session import configure, new_work_dir
 from fxlake.sinks.archive import archive_partition_columns
-from fxlake.sinks.tables import append_table, read_versioned_table, replace_table
+from fxlake.sinks.tables import append_table, create_table, new_name, replace_table
 from fxlake.sources.tables import read_payload_table, read_table
 
 #: Ingestion window filter over the rate table.
@@ -123,8 +123,8 @@ def derive_archive_partition(spark, tables_dir):
 
 def drop_undated_payloads(spark, tables_dir):
     """Envelopes whose header date is present and non-empty (undated ones dropped)."""
-    c = env_ops.classify_envelopes(_p(spark, tables_dir, "rate_envelopes"))
-    return c.where(~F.col("status").isin("undated", "blank")).select("envelope_id", "object_name", "value")
+    envelopes = _p(spark, tables_dir, "rate_envelopes")
+    return envelopes.where(env_ops.header_date_text("value") != "").select("envelope_id", "object_name", "value")
 
 
 def flatten_daily_rates(spark, tables_dir):
@@ -198,29 +198,32 @@ def aggregate_rate_stats(spark, tables_dir):
 # --- table writers -----------------------------------------------------------------
 
 
+def _rate_table(spark, purpose):
+    configure(spark)
+    name = new_name(f"sink_{purpose}")
+    create_table(spark, name, schemas.RATES, PARTITION, new_work_dir(spark, purpose))
+    return name
+
+
 def sink_create_typed(spark, tables_dir):
     """Create a rate table with the declared schema and load the daily rows into it."""
-    configure(spark)
-    root = new_work_dir(spark, "create") + "/rates"
-    append_table(_daily_rows(spark, tables_dir).drop("envelope_id"), root, schemas.RATES, PARTITION, CLUSTER)
-    return read_versioned_table(spark, root, schemas.RATES)
+    table = _rate_table(spark, "create")
+    append_table(_daily_rows(spark, tables_dir), table, CLUSTER)
+    return spark.table(table)
 
 
 def sink_append(spark, tables_dir):
     """Append the rate table to a new table twice: every row appears twice (no deduplication)."""
-    configure(spark)
-    root = new_work_dir(spark, "append") + "/rates"
+    table = _rate_table(spark, "append")
     rates = _t(spark, tables_dir, "fx_rates")
-    append_table(rates, root, schemas.RATES, PARTITION, CLUSTER)
-    append_table(rates, root, schemas.RATES, PARTITION, CLUSTER)
-    return read_versioned_table(spark, root, schemas.RATES)
+    append_table(rates, table, CLUSTER)
+    append_table(rates, table, CLUSTER)
+    return spark.table(table)
 
 
 def sink_replace(spark, tables_dir):
     """Write the rate table, then replace it with its current rows: only the replacement remains."""
-    configure(spark)
-    root = new_work_dir(spark, "replace") + "/rates"
-    rates = _t(spark, tables_dir, "fx_rates")
-    append_table(rates, root, schemas.RATES, PARTITION, CLUSTER)
-    replace_table(latest_per_key(rates, positive_only=False), root, PARTITION, CLUSTER)
-    return read_versioned_table(spark, root, schemas.RATES)
+    table = _rate_table(spark, "replace")
+    append_table(_t(spark, tables_dir, "fx_rates"), table, CLUSTER)
+    replace_table(latest_per_key(spark.table(table), positive_only=False), table, CLUSTER)
+    return spark.table(table)

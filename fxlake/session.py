@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.hive.manageFilesourcePartitions": "false",
 }
 
 

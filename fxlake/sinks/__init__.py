@@ -1,5 +0,0 @@
-"""Table writers: append, atomic replace, quarantine and the raw payload archive."""
-
-from fxlake.sinks.tables import append_table, read_versioned_table, replace_table
-
-__all__ = ["append_table", "replace_table", "read_versioned_table"]

@@ -105,11 +105,17 @@ def read_daily_archive(spark: SparkSession, archive_root: str, id_col: str = "en
 
 
 def archive_monthly(payloads: DataFrame, archive_root: str, clock_col: str = "landed_at") -> None:
-    """Append every non-blank payload under ``year=/month=`` text folders."""
+    """Append every non-blank payload under ``year=/month=`` text folders, in order of landing.
+
+    Ranges of the landing time are written by one task each, so a month has as many
+    files as its size needs.
+    """
     rows = payloads.where(~is_blank("value")).select(
-        *archive_partition_columns(clock_col, with_day=False), "value"
+        *archive_partition_columns(clock_col, with_day=False), "value", F.col(clock_col).alias("_landed")
     )
-    rows.write.mode("append").partitionBy("year", "month").text(archive_root, lineSep=RECORD_END)
+    keys = ["year", "month", "_landed"]
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("_landed")
+    ordered.write.mode("append").partitionBy("year", "month").text(archive_root, lineSep=RECORD_END)
 
 
 def read_monthly_archive(spark: SparkSession, archive_root: str) -> DataFrame:

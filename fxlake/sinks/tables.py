@@ -1,191 +1,83 @@
-"""Tables stored as Parquet folders, changed by one atomic commit at a time.
-
-A table lives under one root folder::
-
-    <root>/_commits/00000000000000000001    text file listing the folders of that version
-    <root>/table_version=<write id>/...     Parquet files of one write
-
-Every change writes its rows into a fresh folder and only then adds the next
-commit file.  A *replace* lists the new folder alone, an *append* lists it after
-the existing ones, and a *partition overwrite* lists the new partitions in place
-of the old.  A job that fails midway therefore leaves the table as it was, and
-readers never see a part of a change.  Old folders are kept, so an earlier
-version can be read back.
+"""Tables in Spark's catalogue: created with a schema, appended to, replaced, and changed by partition.
+
+A table's partitions are the folders below its location, so that Spark needs no list
+of them (``spark.sql.hive.manageFilesourcePartitions`` is off, see
+:mod:`fxlake.session`). Appends are Spark's own. A *replace* writes all rows into a
+new folder and then moves the table's location there in one step: a job that fails
+before leaves the table as it was, and earlier folders stay until they are deleted by
+hand. A *partition overwrite* is Spark's dynamic one: each partition changes as a
+whole, but readers may see some of them changed before others.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMITS = "_commits"
-WRITE = "table_version"
 
+def new_name(purpose: str) -> str:
+    """A table name that no other run uses."""
+    return f"{purpose}_{uuid.uuid4().hex[:12]}"
 
-def _fs(spark: SparkSession, root: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
+def create_table(
+    spark: SparkSession, name: str, schema: T.StructType, partition_by: list[str] | None = None, folder: str | None = None
+) -> None:
+    """Create the table with exactly these columns unless it exists; its files go below ``folder``, or the warehouse."""
+    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {parts} LOCATION '{_new_folder(folder)}'")
 
-def _path(root: str, *parts: str) -> str:
-    return "/".join([root.rstrip("/"), *parts])
 
+def _new_folder(parent: str) -> str:
+    return f"{parent.rstrip('/')}/{uuid.uuid4().hex[:12]}"
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The newest version of the table at ``root``, or None if it does not exist."""
-    fs, jvm = _fs(spark, root)
-    commits = jvm.org.apache.hadoop.fs.Path(_path(root, COMMITS))
-    if not fs.exists(commits):
-        return None
-    names = [s.getPath().getName() for s in fs.listStatus(commits)]
-    return max((n for n in names if n.isdigit()), default=None)
 
+def _location(spark: SparkSession, name: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
 
-def _folders(spark: SparkSession, root: str, version: str | None) -> list[str]:
-    """The folders that make up a version, relative to ``root``."""
-    if version is None:
-        return []
-    fs, jvm = _fs(spark, root)
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(_path(root, COMMITS, version)))
-    try:
-        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).lines()
-        return list(lines.toArray())
-    finally:
-        stream.close()
 
+def _laid_out(df: DataFrame, name: str, cluster_by: list[str] | None):
+    """A writer of the table's columns, and its partition columns.
 
-def _commit(spark: SparkSession, root: str, previous: str | None, folders: list[str]) -> str:
-    """Make ``folders`` the version after ``previous``.
-
-    The file gets its final name once it is complete.  Raises
-    :class:`FileExistsError` if another writer has committed since ``previous``.
-    """
-    fs, jvm = _fs(spark, root)
-    version = f"{int(previous or 0) + 1:020d}"
-    draft = jvm.org.apache.hadoop.fs.Path(_path(root, COMMITS, f"draft-{uuid.uuid4().hex}"))
-    out = fs.create(draft, False)
-    try:
-        out.write(bytearray("\n".join(folders).encode("utf-8")))
-    finally:
-        out.close()
-    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()
-    )
-    no_overwrite = spark.sparkContext._gateway.new_array(
-        getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0
-    )
-    try:
-        files.rename(draft, jvm.org.apache.hadoop.fs.Path(_path(root, COMMITS, version)), no_overwrite)
-    except Py4JJavaError as e:
-        if "FileAlreadyExistsException" in e.java_exception.getClass().getName():
-            raise FileExistsError(f"version {version} of {root} was committed by another writer") from e
-        raise
-    return version
-
-
-def read_versioned_table(
-    spark: SparkSession, root: str, schema: T.StructType, version: str | None = None
-) -> DataFrame:
-    """Read the current (or a given) version; an absent table reads as empty."""
-    folders = _folders(spark, root, version or current_version(spark, root))
-    if not folders:
-        return spark.createDataFrame([], schema)
-    stored = T.StructType([*schema.fields, T.StructField(WRITE, T.StringType())])
-    files = spark.read.schema(stored).option("basePath", root)
-    return files.parquet(*[_path(root, f) for f in folders]).select(*schema.names)
-
-
-def _write(
-    df: DataFrame, root: str, partition_by: list[str] | None, cluster_by: list[str] | None
-) -> str:
-    """Write the rows into a folder of their own, which no version lists yet; returns its name."""
-    if partition_by:
-        # Range-partition on the partition columns (then the clustering
-        # columns): each task writes a few neighbouring partition values, so
-        # file counts stay near one per value, while a very large value (a
-        # bulk load) is split across several tasks by the sampled ranges.
-        keys = [*partition_by, *(cluster_by or [])]
-        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    folder = f"{WRITE}={uuid.uuid4().hex}"
-    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.mode("errorifexists").parquet(_path(root, folder))
-    return folder
-
-
-def replace_table(
-    df: DataFrame,
-    root: str,
-    partition_by: list[str] | None = None,
-    cluster_by: list[str] | None = None,
-) -> str:
-    """Replace the whole table with ``df``; returns the new version.
-
-    The previous version stays readable until the new one is fully written
-    and committed.
+    Rows are range-partitioned on the partition columns, then the clustering
+    columns: each task writes a few neighbouring partitions, so file counts stay
+    near one per partition, while a very large one (a bulk load) is split across
+    several tasks by the sampled ranges.
     """
     spark = df.sparkSession
-    previous = current_version(spark, root)
-    return _commit(spark, root, previous, [_write(df, root, partition_by, cluster_by)])
+    partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spark.table(name).schema])
+    if partitions:
+        keys = [*partitions, *(cluster_by or [])]
+        rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return rows.write.partitionBy(*partitions)
 
 
-def append_table(
-    df: DataFrame,
-    root: str,
-    schema: T.StructType,
-    partition_by: list[str] | None = None,
-    cluster_by: list[str] | None = None,
-) -> str:
-    """Append ``df`` to the table, creating it if missing; returns the new version.
+def append_table(df: DataFrame, name: str, cluster_by: list[str] | None = None) -> None:
+    """Append the rows of ``df``, repeated ones too."""
+    spark = df.sparkSession
+    _laid_out(df, name, cluster_by).mode("append").parquet(_location(spark, name))
+    spark.catalog.refreshTable(name)
 
-    Appends do not disturb each other: one that meets another writer's commit
-    is added after it.
-    """
+
+def replace_table(df: DataFrame, name: str, cluster_by: list[str] | None = None) -> None:
+    """Replace all rows by those of ``df``, which may be read from the table itself."""
     spark = df.sparkSession
-    folder = _write(df.select(*schema.names), root, partition_by, cluster_by)
-    while True:
-        previous = current_version(spark, root)
-        try:
-            return _commit(spark, root, previous, [*_folders(spark, root, previous), folder])
-        except FileExistsError:
-            continue
-
-
-def _partitions(spark: SparkSession, root: str, folders: list[str], depth: int) -> list[str]:
-    """The partition folders, ``depth`` levels below their write, that ``folders`` stand for."""
-    fs, jvm = _fs(spark, root)
-    found = []
-    for folder in folders:
-        if folder.count("/") == depth:
-            found.append(folder)
-            continue
-        children = [s.getPath().getName() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(_path(root, folder)))]
-        found += _partitions(spark, root, [f"{folder}/{c}" for c in children if "=" in c], depth)
-    return found
-
-
-def overwrite_partitions(
-    df: DataFrame,
-    root: str,
-    schema: T.StructType,
-    partition_by: list[str],
-    cluster_by: list[str] | None = None,
-) -> str:
-    """Replace only the partitions present in ``df``, all in one commit; returns the new version.
-
-    Partitions not present in ``df`` keep their files.  A job that fails leaves
-    every partition as it was.  A missing table is created.
-    """
+    folder = _new_folder(_location(spark, name).rpartition("/")[0])
+    _laid_out(df, name, cluster_by).parquet(folder)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+
+
+def overwrite_partitions(df: DataFrame, name: str, cluster_by: list[str] | None = None) -> None:
+    """Replace only the partitions that ``df`` has rows for, which may be read from the table itself."""
     spark = df.sparkSession
-    previous = current_version(spark, root)
-    written = _write(df.select(*schema.names), root, partition_by, cluster_by)
-    new = _partitions(spark, root, [written], len(partition_by))
-    replaced = {f.partition("/")[2] for f in new}
-    old = _partitions(spark, root, _folders(spark, root, previous), len(partition_by))
-    return _commit(spark, root, previous, [f for f in old if f.partition("/")[2] not in replaced] + new)
+    _laid_out(df, name, cluster_by).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(_location(spark, name))
+    spark.catalog.refreshTable(name)
 
 
 def write_quarantine(df: DataFrame, root: str, run_id: str | None = None) -> str:

@@ -5,8 +5,8 @@ Every job reads a landing table as a file stream (see
 cluster's checkpoint folder, and is restartable: after a stop, a rerun
 continues with the files that landed since, without loss or double counting.
 
-* ``load_daily_incremental`` - envelopes to their own rate output (file sink,
-  exactly-once via the sink's commit log); rejects to a quarantine sink.
+* ``load_daily_incremental`` - envelopes to their own rate output, rejects to a
+  quarantine folder, and the names of loaded objects to a table, by one writer.
 * ``stream_landing_counts`` / ``stream_response_error_windows`` - additive
   counts per time window.  Each micro-batch writes its partial counts into
   its own batch folder (rewritten, not duplicated, if the batch is replayed);
@@ -14,7 +14,7 @@ continues with the files that landed since, without loss or double counting.
 * ``stream_dedupe_envelopes`` - drops repeats of a payload within 24 hours;
   per-payload state holds the last landing time and is dropped once newer
   landings are a day ahead, so state stays bounded.
-* ``stream_latest_rates`` - upserts the newest rate per currency into a table.
+* ``stream_latest_rates`` - keeps the newest rate per currency, a table per micro-batch.
 * ``stream_rate_move_alerts`` - per-currency state with the previous rate.
 
 The order-dependent monitors (repeats, moves) run per micro-batch with
@@ -39,9 +39,8 @@ from fxlake import schemas
 from fxlake.functions.text import is_blank
 from fxlake.operators import envelopes as env_ops
 from fxlake.operators.ordering import previous_in_order
-from fxlake.plans.loads import RunClock
+from fxlake.plans.loads import RunClock, classify_once
 from fxlake.session import configure, new_work_dir
-from fxlake.sinks.tables import read_versioned_table, replace_table
 from fxlake.sources.stream import landing_stream
 from fxlake.sources.tables import spread_rows
 
@@ -60,6 +59,31 @@ def _run(query) -> None:
 # --- incremental load ----------------------------------------------------------
 
 
+LOADED_OBJECTS = "object_name string, batch_id bigint"
+
+
+def _incremental_writer(output_dir: str, quarantine_dir: str, objects_dir: str, run: RunClock):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # One copy of each object: the first that landed.  An object without a name is known by its id.
+        name = F.coalesce("object_name", F.concat(F.lit("id "), "envelope_id"))
+        first = F.min(F.struct("landed_at", "envelope_id", "object_name", "value")).alias("row")
+        landed = batch.groupBy(name.alias("name")).agg(first)
+        loaded = spark.createDataFrame([], LOADED_OBJECTS)
+        if any(earlier < batch_id for earlier in _batch_dirs(spark, objects_dir)):
+            loaded = spark.read.schema(LOADED_OBJECTS).parquet(objects_dir).where(F.col("batch_id") < batch_id)
+        new = landed.join(loaded.select(F.col("object_name").alias("name")), "name", "left_anti")
+        classified = classify_once(env_ops.classify_envelopes(spread_rows(new.select("name", "row.*"))))
+        try:
+            _write_batch(env_ops.envelope_rate_rows(classified, run.run_date, run.clock), output_dir, batch_id, ["ingest_date"])
+            _write_batch(env_ops.rejected_envelopes(classified), quarantine_dir, batch_id)
+            _write_batch(classified.select(F.col("name").alias("object_name")), objects_dir, batch_id)
+        finally:
+            classified.unpersist()
+
+    return write
+
+
 def start_daily_incremental(
     envelopes: DataFrame,
     output_dir: str,
@@ -67,31 +91,21 @@ def start_daily_incremental(
     checkpoint_dir: str,
     run: RunClock | None = None,
 ):
-    """Start the incremental load of a stream of envelopes; returns the two queries.
+    """Start the incremental load of a stream of envelopes; returns the query.
 
-    Rates go to ``output_dir`` (Parquet, partitioned by ``ingest_date``), rejects
-    to ``quarantine_dir``.  The run's clock and date are fixed when the run starts.
-    A landed object is known by its ``object_name``: one that is delivered again,
-    in whatever file, is skipped.  The names seen are kept in the checkpoint.
+    Each micro-batch writes its rates to ``output_dir``, its rejects to
+    ``quarantine_dir`` and the names of its objects below ``checkpoint_dir``, each in
+    a folder of its own that a repeated batch writes anew.  A landed object is known
+    by its ``object_name``: one that is delivered again, in whatever file, is
+    skipped.  The run's clock and date are fixed when the run starts.
     """
-    run = run or RunClock.now()
-    classified = env_ops.classify_envelopes(envelopes.dropDuplicates(["object_name"]))
-    rows = env_ops.envelope_rate_rows(classified, run.run_date, run.clock)
-    rates_q = (
-        rows.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint_dir}/rates")
-        .partitionBy("ingest_date")
-        .trigger(availableNow=True)
-        .start(output_dir)
-    )
-    rejects_q = (
-        env_ops.rejected_envelopes(classified)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint_dir}/rejects")
+    writer = _incremental_writer(output_dir, quarantine_dir, f"{checkpoint_dir}/objects", run or RunClock.now())
+    return (
+        envelopes.writeStream.foreachBatch(writer)
+        .option("checkpointLocation", f"{checkpoint_dir}/stream")
         .trigger(availableNow=True)
-        .start(quarantine_dir)
+        .start()
     )
-    return rates_q, rejects_q
 
 
 def load_daily_incremental(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -104,8 +118,7 @@ def load_daily_incremental(spark: SparkSession, tables_dir: str, work_dir: str |
     configure(spark)
     work = work_dir or new_work_dir(spark, "incremental")
     stream = landing_stream(spark, tables_dir, "rate_envelopes", schemas.RATE_ENVELOPES)
-    for q in start_daily_incremental(stream, f"{work}/rates", f"{work}/quarantine", f"{work}/checkpoint"):
-        _run(q)
+    _run(start_daily_incremental(stream, f"{work}/rates", f"{work}/quarantine", f"{work}/checkpoint"))
     return spark.read.schema(schemas.RATES).parquet(f"{work}/rates").select(*schemas.RATE_COLUMNS)
 
 
@@ -232,8 +245,8 @@ def read_state_before(spark: SparkSession, root: str, batch_id: int, schema: str
     return spark.read.schema(schema).parquet(f"{root}/batch_id={earlier[-1]}")
 
 
-def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+def _write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    df.write.mode("overwrite").partitionBy(*(partition_by or [])).parquet(f"{root}/batch_id={batch_id}")
 
 
 # --- repeats within a day ------------------------------------------------------------
@@ -322,13 +335,10 @@ def newest_per_currency(rows: DataFrame) -> DataFrame:
     )
 
 
-def _latest_rates_writer(table_root: str, quarantine_dir: str):
+def _latest_rates_writer(state_dir: str, quarantine_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        classified = env_ops.classify_envelopes(spread_rows(batch))
-        env_ops.rejected_envelopes(classified).write.mode("overwrite").parquet(
-            f"{quarantine_dir}/batch_id={batch_id}"
-        )
+        classified = classify_once(env_ops.classify_envelopes(spread_rows(batch)))
         rows = env_ops.explode_rates(
             classified.withColumn("event_time", F.col("header_ts")).withColumn(
                 "currency_date", F.col("header_date")
@@ -338,19 +348,16 @@ def _latest_rates_writer(table_root: str, quarantine_dir: str):
             F.col("code").alias("foreign_currency"), "event_time", "landed_at", "envelope_id",
             "currency_date", F.col("rate").alias("exchange_rate"),
         )
-        current = read_versioned_table(spark, table_root, _latest_struct(spark))
-        merged = newest_per_currency(current.unionByName(rows))
-        replace_table(merged, table_root)
+        current = read_state_before(spark, state_dir, batch_id, LATEST_SCHEMA)
+        try:
+            _write_batch(env_ops.rejected_envelopes(classified), quarantine_dir, batch_id)
+            _write_batch(newest_per_currency(current.unionByName(rows)), state_dir, batch_id)
+        finally:
+            classified.unpersist()
 
     return write
 
 
-def _latest_struct(spark: SparkSession):
-    from pyspark.sql.types import _parse_datatype_string
-
-    return _parse_datatype_string(LATEST_SCHEMA)
-
-
 def start_latest_rates(envelopes: DataFrame, work_dir: str):
     """Start the newest-rate table upserts over a stream of envelopes."""
     return (
@@ -364,7 +371,8 @@ def start_latest_rates(envelopes: DataFrame, work_dir: str):
 
 
 def latest_rates_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    table = read_versioned_table(spark, f"{work_dir}/table", _latest_struct(spark))
+    batches = _batch_dirs(spark, f"{work_dir}/table")
+    table = read_state_before(spark, f"{work_dir}/table", max(batches, default=-1) + 1, LATEST_SCHEMA)
     return table.select("foreign_currency", "currency_date", "exchange_rate", "envelope_id")
 
 

@@ -2,12 +2,13 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from fxlake import schemas
 from fxlake.plans.loads import RunClock, load_daily_rates, load_historical_rates
 from fxlake.plans.reports import month_rates, rate_summary
-from fxlake.sinks.tables import read_versioned_table
+from fxlake.sinks.tables import new_name, replace_table
 
 HISTORY = (
     '{"data":{"2022-10-31":{"USD":0.01201234,"EUR":0.01136789,"JPY":1.79876543},'
@@ -40,11 +41,11 @@ def frames(spark):
 
 def test_golden(spark, workdir):
     hist, env, dim = frames(spark)
-    table, quarantine = f"{workdir}/rates", f"{workdir}/q"
+    table, quarantine = new_name("rates"), f"{workdir}/q"
     load_historical_rates(hist, table, quarantine, DAY1)
-    assert read_versioned_table(spark, table, schemas.RATES).count() == 7
+    assert spark.table(table).count() == 7
     load_daily_rates(env, table, quarantine, DAY2)
-    rates = read_versioned_table(spark, table, schemas.RATES)
+    rates = spark.table(table)
     assert rates.count() == 9
     daily = {r.foreign_currency: r.exchange_rate for r in rates.where("ingest_date = '2023-12-19'").collect()}
     assert daily == {"USD": 0.012035, "EUR": 0.011013}
@@ -65,20 +66,16 @@ def test_golden(spark, workdir):
     ]
 
     load_daily_rates(env, table, quarantine, DAY2)
-    assert read_versioned_table(spark, table, schemas.RATES).count() == 11
+    assert spark.table(table).count() == 11
     load_historical_rates(hist, table, quarantine, DAY1)
-    assert read_versioned_table(spark, table, schemas.RATES).count() == 7
+    assert spark.table(table).count() == 7
 
 
 def test_failed_replace_keeps_table(spark, workdir):
     hist, env, _ = frames(spark)
-    table, quarantine = f"{workdir}/rates", f"{workdir}/q"
+    table, quarantine = new_name("rates"), f"{workdir}/q"
     load_historical_rates(hist, table, quarantine, DAY1)
-    from fxlake.sinks.tables import replace_table
-
-    failing = hist.select(F.raise_error(F.lit("simulated failure")).cast("string").alias("uuid"))
-    try:
+    failing = spark.table(table).withColumn("uuid", F.raise_error(F.lit("simulated failure")).cast("string"))
+    with pytest.raises(Exception, match="simulated failure"):
         replace_table(failing, table)
-    except Exception:
-        pass
-    assert read_versioned_table(spark, table, schemas.RATES).count() == 7
+    assert spark.table(table).count() == 7

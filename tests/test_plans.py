@@ -4,7 +4,7 @@
 from fxlake import schemas
 from fxlake.plans import analytics, reports
 from fxlake.plans.loads import CLUSTER, PARTITION
-from fxlake.sinks.tables import append_table, read_versioned_table
+from fxlake.sinks.tables import append_table, create_table, new_name
 from fxlake.sources.tables import read_table
 
 
@@ -14,9 +14,10 @@ def plan(df):
 
 def test_report_prunes_partitions_and_broadcasts(spark, sf001, workdir):
     rates = read_table(spark, sf001, "fx_rates")
-    root = f"{workdir}/rates"
-    append_table(rates, root, schemas.RATES, PARTITION, CLUSTER)
-    table = read_versioned_table(spark, root, schemas.RATES)
+    name = new_name("rates")
+    create_table(spark, name, schemas.RATES, PARTITION, workdir)
+    append_table(rates, name, CLUSTER)
+    table = spark.table(name)
     df = reports.rate_summary(table, read_table(spark, sf001, "currency_details"))
     p = plan(df)
     assert "PartitionFilters: [isnotnull(ingest_date" in p and "2023-12-18" in p

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fxlake import schemas
 from fxlake.plans.loads import LoadRejected, land_latest_payloads, load_currency_details
-from fxlake.sinks.tables import read_versioned_table
+from fxlake.sinks.tables import new_name
 from fxlake.sources.stream import landing_stream
 from fxlake.streaming import jobs
 
@@ -70,21 +70,21 @@ def test_land_latest_keeps_other_feeds(spark, sf001, workdir):
 
 def test_invalid_names_document_keeps_dimension(spark, sf001, workdir):
     names = spark.read.parquet(f"{sf001}/name_payloads.parquet")
-    root = f"{workdir}/dimension"
-    load_currency_details(names, root)
-    n = read_versioned_table(spark, root, schemas.CURRENCIES).count()
+    table = new_name("dimension")
+    load_currency_details(names, table)
+    n = spark.table(table).count()
     # Made up for the test: a newer document whose entry lacks most attributes.
     bad = spark.createDataFrame(
         [(1, dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc), '{"data": {"USD": {"symbol": "$"}}}')],
         "payload_id bigint, landed_at timestamp, value string",
     )
     try:
-        load_currency_details(names.unionByName(bad), root)
+        load_currency_details(names.unionByName(bad), table)
         raised = False
     except LoadRejected:
         raised = True
     assert raised
-    assert read_versioned_table(spark, root, schemas.CURRENCIES).count() == n > 0
+    assert spark.table(table).count() == n > 0
 
 
 def test_move_alerts_restart(spark, sf001, workdir):

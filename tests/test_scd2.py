@@ -5,20 +5,20 @@ import os
 from pyspark.sql import functions as F
 
 from fxlake.plans import payload_checks
-from fxlake.sinks.tables import current_version
+from fxlake.sinks.tables import new_name
 
 
 def test_merges_in_parts_equal_the_batch_history(spark, data_root, workdir):
     names = spark.read.parquet(os.path.join(data_root, "sf0.01", "name_payloads.parquet"))
     want = payload_checks.scd2_from_entries(*payload_checks.snapshot_entries(names))
     times = sorted(r.landed_at for r in names.select("landed_at").collect())
-    root = f"{workdir}/history"
+    table = new_name("history")
     for cut in (times[len(times) // 3], times[2 * len(times) // 3], times[-1]):
-        payload_checks.merge_currency_history(names.where(F.col("landed_at") <= F.lit(cut)), root)
-    version = current_version(spark, root)
-    payload_checks.merge_currency_history(names, root)
-    assert current_version(spark, root) == version
-    got = payload_checks.read_currency_history(spark, root)
+        payload_checks.merge_currency_history(names.where(F.col("landed_at") <= F.lit(cut)), table)
+    files = spark.table(table).inputFiles()
+    payload_checks.merge_currency_history(names, table)
+    assert spark.table(table).inputFiles() == files
+    got = payload_checks.read_currency_history(spark, table)
     rows = [sorted(map(str, df.select(*got.columns).collect())) for df in (got, want)]
     assert rows[0] == rows[1] and rows[0]
 

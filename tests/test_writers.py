@@ -9,9 +9,9 @@ from pyspark.sql import types as T
 
 from fxlake import schemas
 from fxlake.operators.envelopes import classify_envelopes, envelope_rate_rows
+from fxlake.plans import steps
 from fxlake.plans.loads import RunClock, load_daily_rates
 from fxlake.sinks import archive, tables
-from fxlake.sinks.tables import read_versioned_table
 from fxlake.sources.tables import read_table
 from fxlake.streaming import jobs
 
@@ -20,11 +20,11 @@ RUN = RunClock(dt.datetime(2024, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc), dt.date
 
 def test_append_twice_doubles(spark, sf001, workdir):
     env = read_table(spark, sf001, "rate_envelopes")
-    table = f"{workdir}/rates"
+    table = tables.new_name("rates")
     load_daily_rates(env, table, f"{workdir}/q", RUN)
-    n1 = read_versioned_table(spark, table, schemas.RATES).count()
+    n1 = spark.table(table).count()
     load_daily_rates(env, table, f"{workdir}/q", RUN)
-    assert read_versioned_table(spark, table, schemas.RATES).count() == 2 * n1 > 0
+    assert spark.table(table).count() == 2 * n1 > 0
     q = spark.read.parquet(f"{workdir}/q")
     assert q.count() > 0 and q.where(F.col("reason").isNull()).count() == 0
 
@@ -68,13 +68,10 @@ def test_incremental_equals_batch(spark, sf001, workdir):
     first.write.parquet(f"{landing}/rate_envelopes.parquet")
     stream = lambda: spark.readStream.schema(schemas.RATE_ENVELOPES).parquet(f"{landing}/rate_envelopes.parquet")
     out, q, ck = f"{workdir}/out", f"{workdir}/q", f"{workdir}/ck"
-    for query in jobs.start_daily_incremental(stream(), out, q, ck, RUN):
-        query.awaitTermination()
+    jobs.start_daily_incremental(stream(), out, q, ck, RUN).awaitTermination()
     second.write.mode("append").parquet(f"{landing}/rate_envelopes.parquet")
-    for query in jobs.start_daily_incremental(stream(), out, q, ck, RUN):
-        query.awaitTermination()
-    for query in jobs.start_daily_incremental(stream(), out, q, ck, RUN):
-        query.awaitTermination()
+    jobs.start_daily_incremental(stream(), out, q, ck, RUN).awaitTermination()
+    jobs.start_daily_incremental(stream(), out, q, ck, RUN).awaitTermination()
     got = spark.read.parquet(out).select(*schemas.RATE_COLUMNS)
     want = envelope_rate_rows(classify_envelopes(env), RUN.run_date, RUN.clock)
     assert got.count() == want.count() > 0
@@ -148,9 +145,9 @@ def test_merge_paths_agree_with_python(spark, sf001, workdir):
 
     env = read_table(spark, sf001, "rate_envelopes")
     fx = read_table(spark, sf001, "fx_rates")
-    one = f"{workdir}/one"
+    one = tables.new_name("one")
     loads.merge_daily_into_rates(env, one, f"{workdir}/q1", RUN, base_rates=fx)
-    two = f"{workdir}/two"
+    two = tables.new_name("two")
     loads.build_merged_table(fx, two)
     loads.merge_daily_into_rates(env, two, f"{workdir}/q2", RUN)
     a, b = loads.read_merged_table(spark, one), loads.read_merged_table(spark, two)
@@ -167,27 +164,57 @@ def test_merge_paths_agree_with_python(spark, sf001, workdir):
     assert got == want
 
 
-def test_partition_overwrite_is_one_commit(spark, workdir, monkeypatch):
+def test_tables_append_replace_and_overwrite_partitions(spark):
     schema = T.StructType().add("v", "integer").add("month", "string")
-    rows = lambda *r: spark.createDataFrame(list(r), schema)
-    read = lambda version=None: sorted(
-        tuple(r) for r in tables.read_versioned_table(spark, root, schema, version).collect())
-    root = f"{workdir}/months"
-    first = tables.replace_table(rows((1, "a"), (2, "b"), (3, "c")), root, ["month"])
-
-    def fail(*_):
-        raise OSError("made up for the test: the commit fails")
-
-    with monkeypatch.context() as m:
-        m.setattr(tables, "_commit", fail)
-        with pytest.raises(OSError):
-            tables.overwrite_partitions(rows((8, "a"), (9, "b")), root, schema, ["month"])
-    assert read() == [(1, "a"), (2, "b"), (3, "c")]
-    tables.overwrite_partitions(rows((8, "a"), (9, "d")), root, schema, ["month"])
-    tables.append_table(rows((7, "a")), root, schema, ["month"])
-    assert read() == [(2, "b"), (3, "c"), (7, "a"), (8, "a"), (9, "d")]
-    tables.overwrite_partitions(rows((6, "a")), root, schema, ["month"])
-    assert read() == [(2, "b"), (3, "c"), (6, "a"), (9, "d")]
-    assert read(first) == [(1, "a"), (2, "b"), (3, "c")]
-    with pytest.raises(FileExistsError):
-        tables._commit(spark, root, first, [])
+    rows = lambda *r: spark.createDataFrame(list(r), schema)
+    read = lambda: sorted(map(tuple, spark.table(name).collect()))
+    name = tables.new_name("months")
+    tables.create_table(spark, name, schema, ["month"])
+    assert read() == []
+    tables.append_table(rows((1, "a"), (2, "b"), (3, "c")), name)
+    tables.append_table(rows((1, "a")), name)
+    assert read() == [(1, "a"), (1, "a"), (2, "b"), (3, "c")]
+    tables.overwrite_partitions(spark.table(name).where("month = 'a'").withColumn("v", F.col("v") + 7), name)
+    assert read() == [(2, "b"), (3, "c"), (8, "a"), (8, "a")]
+    before = spark.table(name)
+    tables.replace_table(spark.table(name).where("month <> 'c'").distinct(), name)
+    assert read() == [(2, "b"), (8, "a")] and before.count() == 4
+    tables.create_table(spark, name, schema, ["month"])
+    tables.append_table(rows((9, "c")), name)
+    assert read() == [(2, "b"), (8, "a"), (9, "c")]
+
+
+def test_typed_table_holds_declared_types_and_values(spark, sf001):
+    got = steps.sink_create_typed(spark, sf001)
+    assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in schemas.RATES]
+    env = read_table(spark, sf001, "rate_envelopes")
+    want = envelope_rate_rows(classify_envelopes(env), RUN.run_date, RUN.clock)
+    values = ["uuid", "currency_date", "base_currency", "foreign_currency", "exchange_rate"]
+    assert sorted(map(str, got.select(values).collect())) == sorted(map(str, want.select(values).collect()))
+
+
+def test_payloads_without_a_header_date_are_dropped(spark, workdir):
+    """Made-up payloads with missing, null and empty dates, and texts that are no JSON object."""
+    values = {
+        1: '{"meta": {"last_updated_at": "Tue, 02 Jan 2024 23:59:59 GMT"}, "data": {}}', 2: '{"data": {"USD": 1}}',
+        3: '{"meta": null}', 4: '{"meta": {"last_updated_at": null}}', 5: '{"meta": {"last_updated_at": ""}}', 6: "no JSON", 7: None,
+        8: '{"meta": {"last_updated_at": "some day"}}', 9: '{"meta": {"last_updated_at": "  "}}', 10: '["meta"]', 11: "", 12: '{"meta": {"last'}
+    spark.createDataFrame([(k, f"o{k}", None, v) for k, v in values.items()], schemas.RATE_ENVELOPES).write.parquet(
+        f"{workdir}/rate_envelopes.parquet")
+    assert {r["envelope_id"] for r in steps.drop_undated_payloads(spark, workdir).collect()} == {1, 8}
+
+
+def test_two_documents_of_a_bundle_that_repeat_a_date_give_two_rows(spark, workdir):
+    """Made up: repeats stay, as they do between payloads."""
+    from fxlake.operators.history import classify_history, history_rate_rows
+
+    inner = '{\\"data\\": {\\"2024-01-02\\": {\\"USD\\": 0.5}}}'
+    bundle = spark.createDataFrame([(1, 1, None, f'{{"2024-01-02": "{inner}", "2024-01-03": "{inner}"}}')], schemas.HISTORY_PAYLOADS)
+    assert [r["uuid"] for r in history_rate_rows(classify_history(bundle), RUN.run_date, RUN.clock).collect()] == ["USD/2024-01-02"] * 2
+
+
+def test_monthly_archive_has_few_files(spark, workdir):
+    rows = [(i, "a", dt.datetime(2023, 1 + i % 3, 1 + i % 28, tzinfo=dt.timezone.utc), f"v{i}") for i in range(300)]
+    archive.archive_monthly(spark.createDataFrame(rows, schemas.RATE_ENVELOPES).repartition(40), f"{workdir}/monthly")
+    files = [f for _, _, names in os.walk(f"{workdir}/monthly") for f in names if f.startswith("part-")]
+    assert len(files) <= 3 + 8
