@@ -244,6 +244,9 @@ def test_arbitrage_against_enumeration(spark):
                 want.add((f"{a}>{x}>{b}>{a}", round(1 / p, 9)))
     p = quotes[("A", "B")] * quotes[("B", "A")]
     want.add(("A>B>A", round(p, 9)) if p > 1 else ("B>A>B", round(1 / p, 9)))
+    product, x, y = max(
+        (quotes["A", x] / quotes["B", x] * quotes["B", y] / quotes["A", y], x, y) for x in "XYZ" for y in "XYZ" if x != y)
+    want.add((f"A>{x}>B>{y}>A", round(product, 9)))
     assert got == want
 
 
