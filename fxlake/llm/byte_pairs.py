@@ -14,6 +14,7 @@ import os
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
@@ -52,17 +53,16 @@ class BytePairs:
                 if None not in pair and self.apart(*pair):
                     self.parts[rank], self.merged[pair], self.made[token] = pair, rank, rank
                     break
-        #: The tokens as a tree by byte: the node below a node (node * 256 + byte), and the token that ends at a node.
+        #: The tokens, read backwards, as a tree: the node below a node (node * 256 + byte), and the token that a node completes.
         self.below: dict[int, int] = {}
         self.at: list[int | None] = [None]
         for token, rank in self.made.items():
             node = 0
-            for byte in token:
+            for byte in reversed(token):
                 node = self.below.setdefault(node << 8 | byte, len(self.at))
                 if node == len(self.at):
                     self.at.append(None)
             self.at[node] = rank
-        self.longest = max(map(len, self.made))
         self.neighbours = Remembered(32 << 20)
         self.pieces = Remembered(128 << 20)
 
@@ -85,23 +85,22 @@ class BytePairs:
 
     def last_tokens(self, data: bytes, known: list[int] | None = None) -> list[int]:
         """The last token of each prefix of ``data``, from the empty one (-1) on; ``known`` is the table of a prefix."""
-        done = len(known or "")
-        table = [-1] + [None] * len(data)
-        table[:done] = known or []
-        below, at, neighbours = self.below.get, self.at, self.neighbours
-        for start in range(max(0, done - self.longest), len(data)):
-            before, node, end = table[start], 0, start
-            for byte in data[start:]:
-                node, end = below(node << 8 | byte), end + 1
-                if node is None:
-                    break
+        table = known or [-1]
+        below, at, neighbours, back = self.below.get, self.at, self.neighbours, data[::-1]
+        for end in range(len(table), len(data) + 1):
+            node, start = 0, end
+            for byte in back[len(data) - end:]:
+                node = below(node << 8 | byte)
+                start -= 1
                 token = at[node]
-                if token is not None and table[end] is None:
+                if token is not None:
+                    before = table[start]
                     fits = before < 0 or neighbours.get(before << 32 | token)
                     if fits is None:
                         fits = neighbours.add(before << 32 | token, self.apart(before, token), 160)
                     if fits:
-                        table[end] = token
+                        table.append(token)
+                        break
         return table
 
     def ids_of(self, table: list[int]) -> list[int]:
@@ -120,14 +119,14 @@ class BytePairs:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; none for null or empty."""
-        known, out = self.pieces, []
-        for piece in self.split.findall(text or ""):
-            ids = known.get(piece)
-            if ids is None:
-                ids = known.older.get(piece) or self.piece(piece)
-                known.add(piece, ids, 200 + len(piece) + len(ids))
-            out.append(ids)
-        return b"".join(out)
+        known, pieces = self.pieces, self.split.findall(text or "")
+        for piece in set(filterfalse(known.__contains__, pieces)):
+            ids = known.older.get(piece) or self.piece(piece)
+            known.add(piece, ids, 200 + len(piece) + len(ids))
+        try:
+            return b"".join(map(known.__getitem__, pieces))
+        except KeyError:  # the memory began anew in between
+            return b"".join(map(self.piece, pieces))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that ids stand for."""
