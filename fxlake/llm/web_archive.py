@@ -8,6 +8,7 @@ the file: end record, ZIP64 records where present, central directory, index.
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import hashlib
 import json
@@ -77,10 +78,10 @@ def _zip64(extra: bytes) -> list[int]:
     return []
 
 
-def record_bytes(page: int, url: str | None, payload: bytes, size: int, digest: str, original: int | None) -> bytes:
+def record_bytes(page: int, url: str | None, payload: bytes, size: int, digest: str, original: int | None, date: str) -> bytes:
     """A response record, or a revisit record that keeps the HTTP head and leaves the payload out."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
-    head = ["WARC/1.1", f"WARC-Type: {'response' if original is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page}>",
+    head = ["WARC/1.1", f"WARC-Type: {'response' if original is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page}>", f"WARC-Date: {date}",
             f"WARC-Target-URI: {quote(url or 'about:blank', safe=':/?#[]@!$&()*+,;=%~')}", f"WARC-Payload-Digest: sha256:{digest}",
             "Content-Type: application/http; msgtype=response"]
     if original is not None:
@@ -105,6 +106,7 @@ def write_packages(pages: DataFrame, page: str, url: str, html: str, folder: str
     Of pages with equal payloads of at least ``least`` bytes, the one with the
     smallest key is a response and the others revisit it. A null payload is empty;
     pages without a key are left out; repeated rows are archived as often as they occur.
+    All records bear the time at which the run began.
     """
     content = F.coalesce(F.col(html).cast("binary"), F.lit(b""))
     keyed = pages.where(F.col(page).isNotNull()).select(
@@ -116,11 +118,13 @@ def write_packages(pages: DataFrame, page: str, url: str, html: str, folder: str
         "page", "url", F.when(F.coalesce(F.col("original") == F.col("page"), F.lit(True)), F.col("payload")).alias("payload"),
         "size", "digest", F.when(F.col("original") != F.col("page"), F.col("original")).alias("original"))
 
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         package = None
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                package = package or Package(folder)
+                package = package or Package(folder, date)
                 package.add(*row)
                 if package.at >= package_bytes:
                     yield package.close()
@@ -134,16 +138,17 @@ def write_packages(pages: DataFrame, page: str, url: str, html: str, folder: str
 class Package:
     """One package being written."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, date: str):
         self.path = f"{folder}/{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}.wacz"
         self.out = files.create(self.path)
         self.zip = zipfile.ZipFile(self.out, "w", zipfile.ZIP_STORED)
         self.data = self.zip.open(DATA, "w", force_zip64=True)
         self.lines: list[str] = []
+        self.date = date
         self.at = 0
 
     def add(self, page: int, url: str | None, payload: bytes | None, size: int, digest: str, original: int | None) -> None:
-        packed = gzip.compress(record_bytes(page, url, payload or b"", size, digest, original), 4, mtime=0)
+        packed = gzip.compress(record_bytes(page, url, payload or b"", size, digest, original, self.date), 4, mtime=0)
         self.data.write(packed)
         self.lines.append(f"{page} {json.dumps({'offset': self.at, 'length': len(packed)})}")
         self.at += len(packed)

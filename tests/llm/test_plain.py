@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fxlake.llm import decontamination, ngram_join, packing, personal_data, toxicity, words
+from fxlake.llm import decontamination, ngram_join, packing, personal_data, toxicity, web_archive, words
 from fxlake.llm.tokens import Encoder
 
 ODD_TEXTS = ["", " ", "a  b", "a.", "x., y", "ab. cd, e", "\n\nx\n", "it's 's", "1. 2,", "ΟΔΟΣ. Σ,", "日本。 語, ", "a\x00b\tc",
@@ -161,3 +161,10 @@ def test_band_choice_keeps_recall():
     bands, rows = ngram_join.choose_bands(0.8, 0.99)
     assert bands * rows <= 300 and 1 - (1 - 0.8**rows) ** bands >= 0.99
     assert len(words.codes(None)) == 0
+
+
+def test_archive_records_have_the_headers_that_the_format_requires():
+    data = web_archive.record_bytes(4, "http://a/b c", b"<p>", 3, "00", None, "2024-01-02T03:04:05Z")
+    record = web_archive.parse_record(data)
+    assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= set(record["headers"])
+    assert record["headers"]["WARC-Date"] == "2024-01-02T03:04:05Z" and record["payload"] == b"<p>"
