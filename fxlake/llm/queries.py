@@ -85,9 +85,9 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts and a digest of the pattern spans, and all spans."""
     found = read(spark, tables_dir, "documents").select(
         "doc_id", personal_data.personal_data()(F.col("text")).alias("found"))
-    listed = lambda spans: F.concat_ws(",", F.transform(
+    listed = lambda spans: F.concat_ws(",", F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
-    count = lambda kind: F.size(F.filter("found.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    count = lambda kind: F.size(F.filter("found.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
         "doc_id", *map(count, personal_data.KINDS),
         F.sha2(listed(F.col("found.base")), 256).alias("base_sha256"), listed(F.col("found.spans")).alias("spans"))

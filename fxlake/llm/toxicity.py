@@ -169,7 +169,7 @@ def learn_lexicon(labelled: DataFrame, text: str, label: str, least: int = 8, pu
     for word, toxic, clean in whole:
         if len(word) >= MISSPELLED or word not in chosen:
             terms.append((word, False, toxic, clean))
-    odds = lambda toxic, clean: max(0.0, math.log((toxic + 0.5) / (clean + 0.5)) + 2.0)
+    odds = lambda toxic, clean: max(0.0, math.log((toxic + 0.5) / (clean + 0.5)) + 2.0)
     entries = [Entry(w, stem, odds(t, c), 0.0) for w, stem, t, c in sorted(terms)]
     return [Entry(e.text, e.stem, e.weight, odds(*near)) for e, near in zip(entries, _near(seen, entries), strict=True)]
 

@@ -203,7 +203,7 @@ def describe(record: dict) -> dict:
     digest = headers["WARC-Payload-Digest"].removeprefix("sha256:")
     if not revisit and hashlib.sha256(record["payload"]).hexdigest() != digest:
         raise ValueError(f"{headers['WARC-Record-ID']}: the payload does not match its digest")
-    page = lambda name: int(headers[name].strip("<>").rpartition(":")[2])
+    page = lambda name: int(headers[name].strip("<>").rpartition(":")[2])
     return {"page": page("WARC-Record-ID"), "url": headers["WARC-Target-URI"], "record_type": headers["WARC-Type"],
             "refers_to": page("WARC-Refers-To") if revisit else None, "payload": None if revisit else record["payload"],
             "payload_bytes": record["payload_bytes"], "payload_digest": digest}

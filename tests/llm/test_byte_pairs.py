@@ -77,7 +77,7 @@ def test_documents_come_back_from_their_ids(spark, ranks, plain):
     table = spark.createDataFrame(rows, "doc_id long, text string, ids int")
     encoded = byte_pairs.encode_texts(table, "doc_id", "text", ranks)
     got = encoded.select("doc_id", "ids", byte_pairs.decoded(ranks)(F.col("ids")).alias("back")).collect()
-    order = lambda x: (x[0] is None, x[0] or 0, x[1])
+    order = lambda x: (x[0] is None, x[0] or 0, x[1])
     assert sorted(((r["doc_id"], bytes(r["back"]).decode()) for r in got), key=order) == sorted(
         ((k, t or "") for k, t, _ in rows), key=order)
     assert all(np.frombuffer(r["ids"], "<u4").tolist() == plain(bytes(r["back"]).decode()) for r in got)

@@ -82,7 +82,7 @@ def test_patterns_equal_plain_searches():
 def test_field_finds_spelled_out_data_and_leaves_numbers_alone():
     """Made-up sentences that are not among the training examples."""
     field = personal_data.Field(personal_data.parse_examples(personal_data.EXAMPLES))
-    found = lambda text: [(k, text[a:b]) for k, a, b in personal_data.likely_spans(text, field, [])]
+    found = lambda text: [(k, text[a:b]) for k, a, b in personal_data.likely_spans(text, field, [])]
     assert found("Reach me at (303) 555-0127 tonight.") == [("phone", "(303) 555-0127")]
     assert found("Licensed under version 2.0 since 1999, with 300 parts.") == []
     for address in ("jane (at) example.org", "jane at example.org", "ann.lee [at] mail.example.com", "jane @ example.org"):

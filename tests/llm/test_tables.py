@@ -81,7 +81,7 @@ def test_vectors_link_as_in_a_full_comparison(spark):
     usable = [r for r in rows if r[0] < 200 or r[0] == 204]
 
     def cosine(a, b):
-        dot = lambda x, y: sum(p * q for p, q in zip(x, y, strict=True))
+        dot = lambda x, y: sum(p * q for p, q in zip(x, y, strict=True))
         return dot(a, b) / (dot(a, a) * dot(b, b)) ** 0.5
 
     wanted = {r[0]: 0 for r in rows} | {
