@@ -166,8 +166,8 @@ def test_merge_paths_agree_with_python(spark, sf001, workdir):
 
 def test_tables_append_replace_and_overwrite_partitions(spark):
     schema = T.StructType().add("v", "integer").add("month", "string")
-    rows = lambda *r: spark.createDataFrame(list(r), schema)
-    read = lambda: sorted(map(tuple, spark.table(name).collect()))
+    rows = lambda *r: spark.createDataFrame(list(r), schema)
+    read = lambda: sorted(map(tuple, spark.table(name).collect()))
     name = tables.new_name("months")
     tables.create_table(spark, name, schema, ["month"])
     assert read() == []
