@@ -105,9 +105,9 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document and benchmark item that share a passage, with its place and agreement."""
-    overlaps = decontamination.benchmark_overlaps(
-        read(spark, tables_dir, "benchmark"), "item_id", "text", F.col("text"))
-    return read(spark, tables_dir, "documents").select("doc_id", F.explode(overlaps).alias("o")).select("doc_id", "o.*")
+    documents = read(spark, tables_dir, "documents")
+    found = decontamination.benchmark_passages(documents, "text", read(spark, tables_dir, "benchmark"), "item_id", "text")
+    return documents.select("doc_id", decontamination.text_id("text").alias("text_id")).join(found, "text_id").drop("text_id")
 
 
 def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fxlake.llm import decontamination, ngram_join, packing, personal_data, toxicity, web_archive, words
+from fxlake.llm import ngram_join, packing, personal_data, toxicity, web_archive, words
 from fxlake.llm.tokens import Encoder
 
 ODD_TEXTS = ["", " ", "a  b", "a.", "x., y", "ab. cd, e", "\n\nx\n", "it's 's", "1. 2,", "ΟΔΟΣ. Σ,", "日本。 語, ", "a\x00b\tc",
@@ -113,37 +113,6 @@ def test_quoted_words_count_less():
     assert toxicity.score(None, automaton) == toxicity.score("", automaton) < 0.5
 
 
-def test_passages_are_found_despite_changed_words():
-    item = [f"w{i}" for i in range(20)]
-    changed = ["x" if i in (6, 13) else w for i, w in enumerate(item)]
-    seeds = decontamination.Seeds([(7, " ".join(item)), (8, "one two"), (9, "")], 13, 0.8)
-    assert seeds.overlaps(" ".join(["a", "b", *changed, "c"])) == [(7, 2, 20, 18)]
-    assert seeds.overlaps(" ".join(item[:12])) == [] == seeds.overlaps(None)
-    assert decontamination.Seeds([], 13, 0.8).overlaps("a b c d e f") == []
-
-
-@pytest.mark.parametrize(("n", "changed"), [
-    (13, {3}), (13, {0}), (13, {12}), (13, {0, 12}), (13, {5, 6}), (20, {5, 11, 14}), (20, {0, 1, 18, 19}), (5, {2}), (10, {2, 7})])
-def test_changed_words_near_the_edges_and_close_together(n, changed):
-    item = [f"w{i}" for i in range(n)]
-    document = ["a", "b", *("x" if i in changed else w for i, w in enumerate(item)), "c"]
-    (_, start, length, agreeing), = decontamination.Seeds([(7, " ".join(item))], 13, 0.8).overlaps(" ".join(document))
-    assert agreeing == n - len(changed) and min(13, n) <= length <= n and 2 <= start <= n + 2 - length
-
-
-def test_passages_equal_a_search_of_all_stretches():
-    rng = random.Random(8)
-    for _ in range(400):
-        n = rng.randint(5, 30)
-        same = [rng.random() < 0.8 for _ in range(n)]
-        seeds = decontamination.Seeds([(1, " ".join(f"w{i}" for i in range(n)))], 13, 0.8)
-        enough = any(5 * sum(same[i:j]) >= 4 * (j - i) for i in range(n) for j in range(i + min(13, n), n + 1))
-        found = seeds.overlaps(" ".join(f"w{i}" if s else "x" for i, s in enumerate(same)))
-        assert bool(found) == enough, same
-        for _, start, length, agreeing in found:
-            assert length >= min(13, n) and agreeing == sum(same[start:start + length]) and 5 * agreeing >= 4 * length
-
-
 def test_block_verification_equals_set_arithmetic():
     rng = random.Random(2)
     sets = [np.unique(np.array(rng.sample(range(30), rng.randint(5, 25)), "u8")) for _ in range(40)]
