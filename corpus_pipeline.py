@@ -39,9 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of a benchmark item; null and empty texts hold none."""
-    overlaps = decontamination.benchmark_overlaps(
-        read(spark, sf_dir, "benchmark"), "item_id", "text", F.col("text"))
-    return docs.select(F.struct("*").alias("_row"), overlaps.alias("_overlaps")).where(F.size("_overlaps") == 0).select("_row.*")
+    found = decontamination.benchmark_passages(docs, "text", read(spark, sf_dir, "benchmark"), "item_id", "text")
+    rows = docs.select(F.struct("*").alias("_row"), decontamination.text_id("text").alias("text_id"))
+    return rows.join(found, "text_id", "left_anti").select("_row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
