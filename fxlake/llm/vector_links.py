@@ -22,6 +22,8 @@ from fxlake.llm.tables import in_sample, materialise
 
 #: Vectors per chunk of a list that is compared in blocks.
 CHUNK = 512
+#: Similarities of vectors to pivots that a task holds at a time.
+CELLS = 1 << 20
 
 
 def matrix(vectors, width: int) -> np.ndarray:
@@ -35,22 +37,30 @@ def matrix(vectors, width: int) -> np.ndarray:
 def thin(vectors: np.ndarray, similarity: float) -> np.ndarray:
     """The unit vectors that are less similar than this to every one kept before them."""
     kept, n = np.zeros_like(vectors), 0
-    for v in vectors:
-        if not n or (kept[:n] @ v).max() < similarity:
-            kept[n] = v
-            n += 1
+    for at in range(0, len(vectors), 512):
+        part = vectors[at:at + 512]
+        part = part[(kept[:n] @ part.T).max(0, initial=-1) < similarity]
+        before = n
+        for v in part:
+            if (kept[before:n] @ v).max(initial=-1) < similarity:
+                kept[n] = v
+                n += 1
     return kept[:n]
 
 
 def permutation(pivots: np.ndarray, length: int):
     """A function of a vector column: the numbers of the nearest pivots, nearest first."""
+    rows = max(1, CELLS // len(pivots))
+    length = min(length, len(pivots))
 
     @F.pandas_udf("array<int>")
     def run(vectors: pd.Series) -> pd.Series:
         out = []
-        for at in range(0, len(vectors), 1024):
-            near = matrix(vectors.iloc[at:at + 1024], pivots.shape[1]) @ pivots.T
-            out += list(np.argsort(-near, axis=1, kind="stable")[:, :length].astype("i4"))
+        for at in range(0, len(vectors), rows):
+            far = -(matrix(vectors.iloc[at:at + rows], pivots.shape[1]) @ pivots.T)
+            nearest = np.sort(np.argpartition(far, length - 1, axis=1)[:, :length], axis=1)
+            order = np.argsort(np.take_along_axis(far, nearest, 1), axis=1, kind="stable")
+            out += list(np.take_along_axis(nearest, order, 1).astype("i4"))
         return pd.Series(out, dtype=object)
 
     return run
@@ -70,7 +80,7 @@ def compare(vectors: np.ndarray, orders: np.ndarray, pivot: int, chunk: np.ndarr
 
 def similar_vectors(
     table: DataFrame, key: str, vector: str, label: str,
-    similarity: float = 0.98, length: int = 8, shared: int = 2, max_pivots: int = 4096,
+    similarity: float = 0.98, length: int = 8, shared: int = 2, max_pivots: int = 65_536,
 ) -> DataFrame:
     """Per row: key, ``class_id`` (the smallest key its links lead to) and ``n_links`` (rows linked directly).
 
@@ -78,7 +88,9 @@ def similar_vectors(
     vectors is at least ``similarity``. Null, zero and empty vectors and those with
     null or non-finite components link with nothing, nor do rows without a label.
     Repeated rows count as copies; rows without a key are left out. The number of
-    pivots grows with the square root of the rows up to ``max_pivots``, so lists stay short.
+    pivots is four times the square root of the rows, so lists stay short. ``max_pivots``
+    bounds what every worker holds (32 MB at 64 dimensions) and is reached at 270 million
+    distinct vectors; beyond that lists get longer, and are still compared whole.
     Pivots are kept apart: among many inside one dense group, chance would decide which
     are nearest to a vector, and linked vectors would share too few.
     """
