@@ -6,6 +6,7 @@
 * rebuild         - history replace followed by the daily append, in one run
 * merge           - daily rows upserted into a deduplicated rate table
 * backfill        - backfill requests + captured responses appended as rates
+* fill            - rates of history payloads that the table lacks, appended
 * replay          - the daily archive loaded again
 * landing         - newest names document and latest rates envelope per feed
 * archives        - daily (last copy per day) and monthly (every copy)
@@ -318,6 +319,47 @@ def backfill_history(
     return staged
 
 
+# --- missing rates -------------------------------------------------------------
+
+
+def fill_missing_rates(
+    payloads: DataFrame,
+    ranges: DataFrame,
+    table: str,
+    quarantine_root: str,
+    staging_dir: str,
+    run: RunClock | None = None,
+) -> DataFrame:
+    """Append the delivered rates whose base, currency and date the rate table lacks; returns these rows.
+
+    A payload belongs to the base currency of its backfill range; payloads without a
+    range are left out.  Of several payloads with a rate for one key the latest landed
+    counts (ties: larger id, then rate, then uuid).  A key whose rows all have a null
+    rate is lacking.  The rows are staged before the append, and a second run finds
+    none left to add.
+    """
+    run = run or RunClock.now()
+    spark = payloads.sparkSession
+    create_table(spark, table, schemas.RATES, PARTITION)
+    requested = ranges.select("range_id", F.upper("base_currency").alias("_base")).distinct()
+    held = spark.table(table).where(F.col("exchange_rate").isNotNull()).select(*KEY)
+    order = ["landed_at", "payload_id", "exchange_rate", "uuid", "fetch_timestamp", "ingest_date"]
+    classified = classify_once(hist_ops.classify_history(payloads).drop("scrubbed"))
+    try:
+        write_quarantine(hist_ops.rejected_history(classified), quarantine_root)
+        delivered = hist_ops.history_rate_rows(
+            classified, run.run_date, run.clock, keep=["payload_id", "range_id", "landed_at"]
+        ).join(requested, "range_id").withColumn("base_currency", F.col("_base"))
+        newest = delivered.groupBy(*KEY).agg(F.max(F.struct(*order)).alias("b")).select(*KEY, "b.*")
+        missing = newest.join(held, KEY, "left_anti").select(*schemas.RATE_COLUMNS)
+        missing.write.mode("errorifexists").parquet(staging_dir)
+    finally:
+        classified.unpersist()
+    staged = spark.read.schema(schemas.RATES).parquet(staging_dir)
+    append_table(staged, table, CLUSTER)
+    return staged
+
+
 # --- landing and archives ----------------------------------------------------
 
 
@@ -422,6 +464,19 @@ def run_backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_fill_missing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill the gaps of a copy of the rate table from the history payloads; returns the added rows."""
+    table, quarantine = _new_table(spark, "fill-missing", schemas.RATES)
+    append_table(read_table(spark, tables_dir, "fx_rates"), table)
+    return fill_missing_rates(
+        read_payload_table(spark, tables_dir, "history_payloads"),
+        read_table(spark, tables_dir, "backfill_ranges"),
+        table,
+        quarantine,
+        new_work_dir(spark, "staged"),
+    )
+
+
 def run_land_latest_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the newest names and latest-rates payloads; returns the landed objects."""
     table, _ = _work(spark, "landing")

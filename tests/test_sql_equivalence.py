@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from fxlake.plans import analytics, payload_checks, reports, responses, steps
+from fxlake.plans import analytics, payload_checks, reports, responses, steps, valuation
 
 TABLES = ["fx_rates", "currency_details", "backfill_ranges", "rate_envelopes", "rate_responses"]
 
@@ -30,6 +30,7 @@ CASES = {
     "rebase_rates_usd": (analytics.rebase_rates_usd, analytics.REBASE_RATES_USD_SQL),
     "rates_pivot_majors": (analytics.rates_pivot_majors, analytics.RATES_PIVOT_MAJORS_SQL),
     "rate_correlation_majors": (analytics.rate_correlation_majors, analytics.RATE_CORRELATION_MAJORS_SQL),
+    "effective_rate_index": (valuation.effective_rate_index, valuation.EFFECTIVE_RATE_INDEX_SQL),
     "base_currency_activity": (analytics.base_currency_activity, analytics.BASE_CURRENCY_ACTIVITY_SQL),
     "rate_key_conflicts": (analytics.rate_key_conflicts, analytics.RATE_KEY_CONFLICTS_SQL),
     "rate_revisions": (analytics.rate_revisions, analytics.RATE_REVISIONS_SQL),
