@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import math
 import os
+import random
 import re
 import unicodedata
 from collections import defaultdict, deque
@@ -244,12 +245,40 @@ def test_arbitrage_against_enumeration(spark):
                 want.add((f"{a}>{x}>{b}>{a}", round(1 / p, 9)))
     p = quotes[("A", "B")] * quotes[("B", "A")]
     want.add(("A>B>A", round(p, 9)) if p > 1 else ("B>A>B", round(1 / p, 9)))
-    product, x, y = max(
-        (quotes["A", x] / quotes["B", x] * quotes["B", y] / quotes["A", y], x, y) for x in "XYZ" for y in "XYZ" if x != y)
-    want.add((f"A>{x}>B>{y}>A", round(product, 9)))
+    for x, y in ((x, y) for x in "XYZ" for y in "XYZ" if x != y):
+        p = quotes["A", x] / quotes["B", x] * quotes["B", y] / quotes["A", y]
+        if p > 1:
+            want.add((f"A>{x}>B>{y}>A", round(p, 9)))
     assert got == want
 
 
+def test_shared_quotes_list_bases_not_their_pairs(spark):
+    """Trips among many bases: one row per base and two currencies, from which all others follow."""
+    from fxlake.operators.crossrates import arbitrage_cycles
+
+    # Made-up quotes of 40 bases for three currencies; some bases lack one, two agree.
+    day, rng = dt.date(2024, 1, 2), random.Random(3)
+    quotes = {(f"B{i:02}", x): rng.uniform(1, 2) for i in range(40) for x in "XYZ" if rng.random() < 0.9}
+    quotes |= {(b, x): r for x, r in zip("XYZ", (1.0, 1.5, 1.25), strict=True) for b in ("B05", "B06")}
+    obs = spark.createDataFrame(
+        [(b, x, day, r) for (b, x), r in quotes.items()],
+        "base_currency string, foreign_currency string, currency_date date, exchange_rate double")
+    got = {r.cycle: r.rate_product for r in arbitrage_cycles(obs).collect()}
+    seen = 0
+    for x, y in ("XY", "XZ", "YZ"):
+        cost = {b: quotes[b, x] / quotes[b, y] for b, z in quotes if z == x and (b, y) in quotes}
+        low = min(cost, key=cost.get)
+        products = {low: 1.0}
+        for b in cost.keys() - {low}:
+            cycle = f"{b}>{x}>{low}>{y}>{b}" if b < low else f"{low}>{y}>{b}>{x}>{low}"
+            products[b] = got[cycle]
+            seen += 1
+        for a in cost:
+            for b in cost:
+                assert math.isclose(products[a] / products[b], cost[a] / cost[b], rel_tol=1e-12)
+    assert len(got) == seen
+
+
 def test_approximate_bounds(spark, data_root):
     d = os.path.join(data_root, "sf0.1")
     fx = pd.read_parquet(f"{d}/fx_rates.parquet")
