@@ -124,12 +124,29 @@ def price_list(parts: DataFrame, currencies: DataFrame, rates: DataFrame) -> Dat
     are no more currencies than codes.
     """
     unit = F.pow(F.lit(10.0), -F.col("decimal_digits")).cast("decimal(18,9)")
-    step = unit * F.when(F.col("rounding") > 0, F.col("rounding")).otherwise(1).cast("decimal(9,0)")
+    multiple = F.when(F.col("rounding") > 0, F.col("rounding")).otherwise(1)
+    step = (unit * multiple.cast("decimal(9,0)")).cast("decimal(18,9)")
+    rate = F.col("exchange_rate").cast("decimal(20,12)")
     quoted = currencies.join(rates, "currency_code").select(
-        "currency_code", "rate_date", "exchange_rate", step.cast("decimal(18,9)").alias("step"))
-    exact = F.col("p_retailprice").cast("decimal(16,6)") * F.col("exchange_rate").cast("decimal(20,12)")
-    priced = parts.where("p_retailprice > 0").select("p_partkey", "p_retailprice").crossJoin(F.broadcast(quoted)).withColumn(
-        "exact", exact).withColumn("over", F.col("exact") % F.col("step"))
-    rounded = F.col("exact") - F.col("over") + F.when(2 * F.col("over") >= F.col("step"), F.col("step")).otherwise(0)
-    price = F.when(F.col("step").isNotNull(), F.greatest(rounded.cast("double"), F.col("step").cast("double")))
+        "currency_code", "rate_date", "exchange_rate", step.alias("step"), rate.alias("exact_rate"),
+        rate.cast("double").alias("near_rate"), step.cast("double").alias("near_step"),
+        multiple.cast("double").alias("multiple"), F.pow(F.lit(10.0), "decimal_digits").alias("units"),
+        F.col("decimal_digits").between(0, 9).alias("whole_units"))
+    amount = F.col("p_retailprice").cast("decimal(16,6)")
+    # A small table of parts is often one file; its pairs are many, so all tasks share them.
+    spread = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    priced = parts.where("p_retailprice > 0").select(
+        "p_partkey", amount.alias("exact_amount"), amount.cast("double").alias("near_amount")
+    ).repartition(spread).crossJoin(F.broadcast(quoted))
+
+    exact = F.col("exact_amount") * F.col("exact_rate")
+    over = exact % F.col("step")
+    rounded = exact - over + F.when(2 * over >= F.col("step"), F.col("step")).otherwise(0)
+    by_decimals = F.greatest(rounded.cast("double"), F.col("near_step"))
+    # Doubles find the same number of steps, except next to a tie or for very large amounts.
+    steps = F.col("near_amount") * F.col("near_rate") / F.col("near_step")
+    count = F.greatest(F.floor(steps + 0.5).cast("double"), F.lit(1.0))
+    clear = F.col("whole_units") & (steps * F.col("multiple") < 1e15) & (
+        F.abs(steps - F.floor(steps) - 0.5) > (steps + 1) * 1e-14)
+    price = F.when(clear, count * F.col("multiple") / F.col("units")).when(F.col("step").isNotNull(), by_decimals)
     return priced.select("p_partkey", "currency_code", "rate_date", "exchange_rate", price.alias("price"))

@@ -58,6 +58,25 @@ def test_prices_can_be_paid(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_many_prices_are_exact_and_shared_among_tasks(spark):
+    """Random prices, many of them ties, from a single partition of parts."""
+    rng = random.Random(8)
+    parts = [(i, rng.choice([rng.randrange(1, 10**6) / 100, rng.randrange(1, 10**5) * 0.5, rng.randrange(1, 10**9) * 10.0])) for i in range(400)]
+    money = {"AAA": (2, 5, 0.05), "BBB": (0, 0, 0.5), "CCC": (3, 0, 0.0005), "DDD": (2, 0, 1.23456789012), "EEE": (0, 50, 25.0)}
+    listed = spark.createDataFrame([(c, *m[:2]) for c, m in money.items()], "currency_code string, decimal_digits long, rounding long")
+    rates = currency_values.latest_rates(spark.createDataFrame([("INR", c, DAY, m[2]) for c, m in money.items()], OBS))
+    table = spark.createDataFrame(parts, "p_partkey long, p_retailprice double").coalesce(1)
+    priced = currency_values.price_list(table, listed, rates)
+    want = {}
+    for part, price in parts:
+        for code, (digits, rounding, rate) in money.items():
+            step = Decimal(10) ** -digits * (rounding or 1)
+            steps = (Decimal(str(price)) * Decimal(str(rate)) / step).quantize(Decimal(1), ROUND_HALF_UP)
+            want[part, code] = float(max(steps, Decimal(1)) * step)
+    assert {(r.p_partkey, r.currency_code): r.price for r in priced.collect()} == want
+    assert priced.rdd.getNumPartitions() > 1
+
+
 def test_open_invoices_month_by_month(spark):
     """Random invoices, with missing fields and currencies without rates, against loops over days and months."""
     rng = random.Random(5)
